@@ -1,7 +1,312 @@
-"""DuckDB SQL stating what some queries return, used to test them."""
+"""The pipeline and its main reports stated in DuckDB SQL, to test the Spark plans against.
+
+The SQL reads the six source tables as views of the same names. ``PIPELINE_SQL``
+is a chain of common table expressions (landed rows, raw tables, staging
+tables, catalogs); each query's SQL appends its own final SELECT to it.
+"""
 
 from __future__ import annotations
 
+PIPELINE_SQL = r"""
+WITH
+aws_checked AS (
+  SELECT
+    AvailabilityZone AS az, InstanceType AS instance_type, ProductDescription AS prod_desc,
+    CASE WHEN regexp_full_match(SpotPrice, '[0-9]+(\.[0-9]{1,6})?')
+         THEN try_cast(SpotPrice AS DECIMAL(18,6)) END AS spot_price,
+    regexp_full_match(Timestamp,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+      AS ts_ok,
+    try_cast(regexp_extract(Timestamp, '^([0-9-]+)T', 1) || ' ' ||
+             regexp_extract(Timestamp, 'T([0-9:]+(\.[0-9]+)?)', 1) AS TIMESTAMP) AS wall,
+    CASE WHEN right(Timestamp, 1) = 'Z' THEN 0
+         ELSE (CASE WHEN substr(Timestamp, -6, 1) = '-' THEN -1 ELSE 1 END)
+              * (try_cast(substr(Timestamp, -5, 2) AS INT) * 60
+                 + try_cast(substr(Timestamp, -2, 2) AS INT)) END AS offset_min,
+    'spot_prices_' || AvailabilityZone || '_' || strftime(timezone('UTC', window_start), '%Y-%m')
+      || '_' || strftime(timezone('UTC', window_end), '%Y-%m') AS batch,
+    pull_id, fetched_at, SpotPrice, Timestamp
+  FROM aws_spot_history
+),
+aws_valid AS (
+  SELECT az, instance_type, prod_desc, spot_price,
+         wall - to_minutes(offset_min) AS time_stamp, 'AWS' AS provider, batch, pull_id, fetched_at
+  FROM aws_checked
+  WHERE az IS NOT NULL AND instance_type IS NOT NULL AND prod_desc IS NOT NULL
+    AND SpotPrice IS NOT NULL AND Timestamp IS NOT NULL
+    AND strlen(az) <= 100 AND strlen(instance_type) <= 100 AND strlen(prod_desc) <= 100
+    AND spot_price IS NOT NULL AND ts_ok AND wall IS NOT NULL AND offset_min IS NOT NULL
+),
+aws_landed AS (
+  SELECT v.* FROM aws_valid v
+  JOIN (SELECT batch, arg_max(pull_id, (fetched_at, pull_id)) AS pull_id
+        FROM aws_valid GROUP BY batch) l USING (batch, pull_id)
+),
+pages AS (
+  SELECT * FROM azure_price_pages QUALIFY row_number() OVER (PARTITION BY page_id) = 1
+),
+items AS (
+  SELECT fetch_id, fetched_at, region, sku, unnest(Items) AS it FROM pages
+),
+azure_valid AS (
+  SELECT it.armRegionName AS az, it.armSkuName AS instance_type, it.productName AS prod_desc,
+         it.retailPrice AS spot_price, timezone('UTC', fetched_at) AS time_stamp,
+         'Azure' AS provider, fetch_id,
+         'spot_prices_' || sku || '_' || region || '_' || CAST(epoch(fetched_at)::BIGINT AS VARCHAR)
+           AS batch, fetched_at
+  FROM items
+  WHERE it.type = 'Consumption' AND contains(it.meterName, 'Spot')
+    AND it.armSkuName IS NOT NULL AND it.armRegionName IS NOT NULL
+    AND it.productName IS NOT NULL AND it.retailPrice IS NOT NULL
+    AND strlen(it.armSkuName) <= 100 AND strlen(it.armRegionName) <= 100
+    AND strlen(it.productName) <= 100
+),
+legacy AS (
+  SELECT az, instance_type, prod_desc, CAST(spot_price AS DECIMAL(18,6)) AS spot_price,
+         try_cast(time_stamp AS TIMESTAMP) AS time_stamp, provider
+  FROM raw_spot_prices
+  WHERE regexp_full_match(time_stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_cast(time_stamp AS TIMESTAMP) IS NOT NULL
+),
+incoming AS (
+  SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider FROM aws_landed
+  UNION ALL
+  SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider FROM azure_valid
+),
+raw_spot AS (
+  SELECT * FROM legacy
+  UNION ALL
+  SELECT i.* FROM incoming i
+  WHERE NOT EXISTS (SELECT 1 FROM legacy s WHERE s.provider = i.provider AND s.az = i.az
+                    AND s.instance_type = i.instance_type AND s.prod_desc = i.prod_desc
+                    AND s.time_stamp = i.time_stamp)
+),
+aws_specs AS (
+  SELECT InstanceType AS instance_type, FreeTierEligible AS free_tier,
+         ProcessorInfo.SupportedArchitectures[1] AS architecture,
+         ProcessorInfo.SustainedClockSpeedInGhz AS cpu_speed, VCpuInfo.DefaultVCpus AS vpc,
+         MemoryInfo.SizeInMiB AS memory, 'AWS' AS provider, timezone('UTC', snapshot_at) AS snapshot_at
+  FROM aws_instance_types
+  WHERE InstanceType IS NOT NULL AND FreeTierEligible IS NOT NULL
+    AND ProcessorInfo.SustainedClockSpeedInGhz IS NOT NULL AND VCpuInfo.DefaultVCpus IS NOT NULL
+    AND MemoryInfo.SizeInMiB IS NOT NULL AND snapshot_at IS NOT NULL
+    AND strlen(InstanceType) <= 100
+),
+azure_specs AS (
+  SELECT name AS instance_type, CAST(NULL AS BOOLEAN) AS free_tier,
+         CAST(NULL AS VARCHAR) AS architecture, CAST(NULL AS DOUBLE) AS cpu_speed,
+         numberOfCores AS vpc, memoryInMB AS memory, 'Azure' AS provider,
+         timezone('UTC', fetched_at) AS snapshot_at
+  FROM azure_vm_sizes
+  WHERE location = 'homewest' AND name IS NOT NULL AND numberOfCores IS NOT NULL
+    AND memoryInMB IS NOT NULL AND strlen(name) <= 100
+),
+spec_snapshots AS (SELECT * FROM aws_specs UNION ALL SELECT * FROM azure_specs),
+raw_specs AS (
+  SELECT instance_type, free_tier, architecture, cpu_speed, vpc, memory, provider
+  FROM spec_snapshots
+  QUALIFY snapshot_at = min(snapshot_at) OVER (PARTITION BY provider, instance_type)
+),
+on_demand AS (
+  SELECT InstanceType AS instance_type,
+         CAST(trim(OnDemandPrice, '$€£¥₣₹') AS DECIMAL(18,6)) AS on_demand_price,
+         'AWS' AS provider, list_date
+  FROM on_demand_list
+  WHERE InstanceType IS NOT NULL AND OnDemandPrice IS NOT NULL AND strlen(InstanceType) <= 100
+    AND regexp_full_match(trim(OnDemandPrice, '$€£¥₣₹'), '[0-9]+(\.[0-9]{1,6})?')
+),
+raw_on_demand AS (
+  SELECT instance_type, on_demand_price, provider FROM on_demand
+  QUALIFY list_date = min(list_date) OVER (PARTITION BY provider, instance_type)
+),
+staging_aws_spot AS (SELECT DISTINCT * FROM raw_spot WHERE provider = 'AWS'),
+staging_azure_spot AS (SELECT DISTINCT * FROM raw_spot WHERE provider = 'Azure'),
+staging_aws_specs AS (SELECT DISTINCT * FROM raw_specs WHERE provider = 'AWS'),
+staging_azure_specs AS (SELECT DISTINCT * FROM raw_specs WHERE provider = 'Azure'),
+staging_on_demand AS (SELECT DISTINCT * FROM raw_on_demand),
+aws_catalog AS (
+  SELECT s.instance_type, s.provider, p.vpc, p.cpu_speed, p.memory, s.spot_price, s.time_stamp,
+         s.az, s.prod_desc, p.architecture
+  FROM staging_aws_spot s LEFT JOIN staging_aws_specs p USING (instance_type)
+),
+azure_catalog AS (
+  SELECT s.instance_type, s.provider, p.vpc, p.memory, s.spot_price, s.time_stamp, s.az,
+         s.prod_desc
+  FROM staging_azure_spot s LEFT JOIN staging_azure_specs p USING (instance_type)
+),
+catalog AS (
+  SELECT DISTINCT * FROM (
+    SELECT instance_type, spot_price, provider, prod_desc, vpc, memory, az, time_stamp
+    FROM aws_catalog
+    UNION ALL
+    SELECT instance_type, spot_price, provider, prod_desc, vpc, memory, az, time_stamp
+    FROM azure_catalog)
+),
+obs AS (
+  SELECT DISTINCT provider, az, instance_type, prod_desc, time_stamp, spot_price FROM catalog
+),
+svod AS (
+  SELECT c.*, o.on_demand_price, o.on_demand_price - c.spot_price AS saving,
+         1 - CAST(c.spot_price AS DOUBLE) / nullif(CAST(o.on_demand_price AS DOUBLE), 0)
+           AS discount
+  FROM aws_catalog c JOIN staging_on_demand o USING (instance_type)
+)
+"""
+
+_FINAL = {
+    "ingest_aws_spot": """
+SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider, batch, pull_id
+FROM aws_landed""",
+    "ingest_azure_spot": """
+SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider, fetch_id, batch
+FROM azure_valid""",
+    "migrate_warehouse_raw": "SELECT * FROM legacy",
+    "load_raw_spot_prices": "SELECT * FROM raw_spot",
+    "load_raw_tables": "SELECT * FROM raw_spot",
+    "load_raw_specs": "SELECT * FROM raw_specs",
+    "load_raw_on_demand": "SELECT * FROM raw_on_demand",
+    "ingest_aws_specs": "SELECT * FROM aws_specs",
+    "ingest_on_demand": "SELECT * FROM on_demand",
+    "aws_spot_catalog": "SELECT * FROM aws_catalog",
+    "azure_spot_catalog": "SELECT * FROM azure_catalog",
+    "build_price_catalog": "SELECT * FROM catalog",
+    "spot_vs_on_demand": "SELECT * FROM svod",
+    "new_price_rows": """
+SELECT i.* FROM incoming i
+WHERE NOT EXISTS (SELECT 1 FROM legacy s WHERE s.provider = i.provider AND s.az = i.az
+                  AND s.instance_type = i.instance_type AND s.prod_desc = i.prod_desc
+                  AND s.time_stamp = i.time_stamp)""",
+    "discount_by_type": """
+SELECT provider, instance_type, count(*) AS observations, min(spot_price) AS min_spot,
+       max(spot_price) AS max_spot, CAST(sum(spot_price) AS DOUBLE) / count(*) AS avg_spot,
+       CASE WHEN min(on_demand_price) = max(on_demand_price) THEN min(on_demand_price) END
+         AS on_demand_price,
+       1 - CAST(sum(spot_price) AS DOUBLE) / nullif(CAST(sum(on_demand_price) AS DOUBLE), 0)
+         AS mean_discount
+FROM svod GROUP BY provider, instance_type""",
+    "discount_by_size": """
+SELECT provider, vpc, memory, count(DISTINCT instance_type) AS types, count(*) AS observations,
+       1 - CAST(sum(spot_price) AS DOUBLE) / nullif(CAST(sum(on_demand_price) AS DOUBLE), 0)
+         AS mean_discount
+FROM svod WHERE vpc IS NOT NULL AND memory IS NOT NULL GROUP BY provider, vpc, memory""",
+    "no_saving_share": """
+SELECT provider, instance_type, count(*) AS observations,
+       count(*) FILTER (WHERE spot_price >= on_demand_price) AS at_or_above,
+       CAST(count(*) FILTER (WHERE spot_price >= on_demand_price) AS DOUBLE) / count(*) AS share
+FROM svod GROUP BY provider, instance_type""",
+    "monthly_discount_trend": """
+SELECT *, mean_discount - lag(mean_discount) OVER (PARTITION BY instance_type ORDER BY month)
+         AS change
+FROM (SELECT instance_type, strftime(time_stamp, '%Y-%m') AS month, count(*) AS observations,
+             1 - CAST(sum(spot_price) AS DOUBLE) / nullif(CAST(sum(on_demand_price) AS DOUBLE), 0)
+               AS mean_discount
+      FROM svod GROUP BY ALL)""",
+    "savings_rollup": """
+SELECT CASE grouping(az, instance_type) WHEN 0 THEN 'type' WHEN 1 THEN 'zone' ELSE 'total' END
+         AS level, az, instance_type, count(*) AS observations,
+       1 - CAST(sum(spot_price) AS DOUBLE) / nullif(CAST(sum(on_demand_price) AS DOUBLE), 0)
+         AS mean_discount
+FROM svod GROUP BY ROLLUP (az, instance_type)""",
+    "conflicting_price_keys": """
+SELECT provider, az, instance_type, prod_desc, time_stamp, count(DISTINCT spot_price) AS prices,
+       min(spot_price) AS min_price, max(spot_price) AS max_price, count(*) AS rows
+FROM raw_spot GROUP BY ALL HAVING count(DISTINCT spot_price) >= 2""",
+    "check_unique": """
+SELECT instance_type AS unique_field, count(*) AS n_records FROM staging_aws_specs
+WHERE instance_type IS NOT NULL GROUP BY 1 HAVING count(*) > 1""",
+    "check_unique_key": """
+SELECT time_stamp, prod_desc, az,
+       strftime(time_stamp, '%Y-%m-%d %H:%M:%S') || '-' || prod_desc || '-' || az AS unique_field,
+       count(*) AS n_records
+FROM catalog WHERE time_stamp IS NOT NULL AND prod_desc IS NOT NULL AND az IS NOT NULL
+GROUP BY time_stamp, prod_desc, az HAVING count(*) > 1""",
+    "check_not_null": "SELECT * FROM catalog WHERE vpc IS NULL",
+    "daily_spot_summary": """
+SELECT provider, az, instance_type, prod_desc, CAST(time_stamp AS DATE) AS day,
+       count(*) AS observations, min(spot_price) AS min_price, max(spot_price) AS max_price,
+       CAST(sum(spot_price) AS DOUBLE) / count(*) AS avg_price,
+       arg_max(spot_price, (time_stamp, -spot_price)) AS last_price
+FROM obs GROUP BY ALL""",
+    "price_change_log": """
+SELECT provider, az, instance_type, prod_desc, time_stamp, spot_price, prev_time_stamp, prev_price,
+       CASE WHEN prev_price <> 0 THEN CAST(spot_price AS DOUBLE) / CAST(prev_price AS DOUBLE) - 1
+       END AS change
+FROM (SELECT *, lag(time_stamp) OVER w AS prev_time_stamp, lag(spot_price) OVER w AS prev_price
+      FROM (SELECT provider, az, instance_type, prod_desc, time_stamp,
+                   min(spot_price) AS spot_price FROM obs GROUP BY ALL)
+      WINDOW w AS (PARTITION BY provider, az, instance_type, prod_desc ORDER BY time_stamp))
+WHERE prev_price IS NULL OR spot_price <> prev_price""",
+    "latest_spot_price": """
+SELECT provider, az, instance_type, prod_desc, max(time_stamp) AS time_stamp,
+       arg_max(spot_price, (time_stamp, -spot_price)) AS spot_price,
+       CAST(date_diff('second', max(time_stamp), TIMESTAMP '2026-01-01 00:00:00') AS BIGINT)
+         AS age_seconds
+FROM obs WHERE time_stamp <= TIMESTAMP '2026-01-01 00:00:00' GROUP BY ALL""",
+    "stale_series": """
+SELECT provider, az, instance_type, prod_desc, max(time_stamp) AS last_seen,
+       CAST(floor(epoch(TIMESTAMP '2026-07-01 00:00:00' - max(time_stamp)) / 86400) AS BIGINT)
+         AS idle_days
+FROM obs WHERE time_stamp <= TIMESTAMP '2026-07-01 00:00:00' GROUP BY ALL
+HAVING max(time_stamp) < TIMESTAMP '2026-06-24 00:00:00'""",
+    "zone_coverage": """
+SELECT o.provider, o.instance_type, count(DISTINCT az) AS zones,
+       count(DISTINCT prod_desc) AS products, count(*) AS observations,
+       min(time_stamp) AS first_seen, max(time_stamp) AS last_seen,
+       bool_or(h.has_spec) AS has_spec
+FROM obs o JOIN (SELECT provider, instance_type, bool_or(vpc IS NOT NULL) AS has_spec
+                 FROM catalog GROUP BY ALL) h USING (provider, instance_type)
+GROUP BY o.provider, o.instance_type""",
+    "unmatched_types": """
+SELECT s.provider, s.instance_type, s.rows,
+       NOT EXISTS (SELECT 1 FROM raw_specs p WHERE p.provider = s.provider
+                   AND p.instance_type = s.instance_type) AS no_spec,
+       CASE WHEN s.provider = 'AWS' THEN NOT EXISTS (
+         SELECT 1 FROM raw_on_demand o WHERE o.instance_type = s.instance_type) END
+         AS no_list_price
+FROM (SELECT provider, instance_type, count(*) AS rows FROM raw_spot GROUP BY ALL) s
+WHERE NOT EXISTS (SELECT 1 FROM raw_specs p WHERE p.provider = s.provider
+                  AND p.instance_type = s.instance_type)
+   OR (s.provider = 'AWS' AND NOT EXISTS (
+         SELECT 1 FROM raw_on_demand o WHERE o.instance_type = s.instance_type))""",
+    "batch_labels": """
+SELECT 'AWS' AS provider, pull_id AS batch_id,
+       'spot_prices_' || min(AvailabilityZone) || '_'
+         || strftime(timezone('UTC', min(window_start)), '%Y-%m') || '_'
+         || strftime(timezone('UTC', min(window_end)), '%Y-%m') AS batch,
+       min(fetched_at) AS fetched_at, count(*) AS rows
+FROM aws_spot_history GROUP BY pull_id HAVING min(AvailabilityZone) IS NOT NULL
+UNION ALL
+SELECT 'Azure', fetch_id,
+       'spot_prices_' || min(sku) || '_' || min(region) || '_'
+         || CAST(epoch(min(fetched_at))::BIGINT AS VARCHAR),
+       min(fetched_at), sum(len(Items))
+FROM pages GROUP BY fetch_id""",
+    "replay_reference_load": """
+SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider FROM (
+  SELECT *, min(ord) OVER (PARTITION BY provider, time_stamp) AS first_ord FROM (
+    SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider,
+           (fetched_at, pull_id, 0) AS ord FROM aws_landed
+    UNION ALL
+    SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider,
+           (fetched_at, fetch_id, 1) FROM azure_valid))
+WHERE ord = first_ord""",
+    "spot_vs_list_asof": """
+SELECT o.instance_type, o.az, o.prod_desc, o.time_stamp, o.spot_price, v.list_date,
+       v.on_demand_price,
+       1 - CAST(o.spot_price AS DOUBLE) / nullif(CAST(v.on_demand_price AS DOUBLE), 0) AS discount
+FROM (SELECT DISTINCT instance_type, az, prod_desc, time_stamp, spot_price
+      FROM catalog WHERE provider = 'AWS') o
+JOIN (SELECT instance_type, list_date, min(on_demand_price) AS on_demand_price,
+             count(DISTINCT on_demand_price) AS prices
+      FROM on_demand GROUP BY ALL) v
+  ON v.instance_type = o.instance_type
+ AND v.list_date = (SELECT max(list_date) FROM on_demand d
+                    WHERE d.instance_type = o.instance_type
+                      AND d.list_date <= CAST(o.time_stamp AS DATE))
+WHERE v.prices = 1""",
+}
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name -> complete DuckDB SQL over views named as the source tables."""
+    return {name: PIPELINE_SQL + final for name, final in _FINAL.items()}
