@@ -15,6 +15,7 @@ from spotcat.functions.time import (
     format_second,
     months_before,
     parse_iso_instant,
+    parse_iso_instant_utc,
     utc_wall_clock,
     year_month,
 )
@@ -23,6 +24,6 @@ from spotcat.functions.labels import aws_batch_label, azure_batch_label
 __all__ = [
     "CURRENCY_MARKS", "MAX_TEXT_BYTES", "composite_key", "fits_text_limit", "is_price_text",
     "parse_price_text", "strip_currency", "strip_parenthesised_suffix", "epoch_seconds",
-    "format_second", "months_before", "parse_iso_instant", "utc_wall_clock", "year_month",
+    "format_second", "months_before", "parse_iso_instant", "parse_iso_instant_utc", "utc_wall_clock", "year_month",
     "aws_batch_label", "azure_batch_label",
 ]

@@ -29,16 +29,21 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
+def _pad2(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def year_month(ts: Column) -> Column:
     """'yyyy-MM' of a zone-less timestamp or date."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"), _pad2(F.month(ts)))
 
 
 def format_second(ts: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of a zone-less timestamp."""
-    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts),
-                           F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-                           F.second(ts).cast("int"))
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"), _pad2(F.month(ts)),
+                    F.lit("-"), _pad2(F.dayofmonth(ts)), F.lit(" "), _pad2(F.hour(ts)),
+                    F.lit(":"), _pad2(F.minute(ts)), F.lit(":"),
+                    _pad2(F.floor(F.second(ts))))
 
 
 def months_before(ts: Column, months: int) -> Column:
@@ -46,6 +51,19 @@ def months_before(ts: Column, months: int) -> Column:
     return ts - F.make_ym_interval(F.lit(0), F.lit(months))
 
 
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
+def parse_iso_instant_utc(text: Column) -> Column:
+    """ISO-8601 text with an offset to the instant's UTC wall clock; NULL when invalid.
+
+    The pattern guard keeps the accepted forms strict; Spark's own timestamp
+    cast then resolves the offset and rejects dates or times that do not exist.
+    """
+    instant = F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
+    return utc_wall_clock(instant)
+
+
 def parse_iso_instant(text: Column) -> tuple[Column, Column, Column]:
     """Parse ISO-8601 text with an offset.
 
@@ -54,21 +72,8 @@ def parse_iso_instant(text: Column) -> tuple[Column, Column, Column]:
     All three are NULL when the text does not match the pattern or names no
     real date or time. Fractions are kept to the microsecond.
     """
-    ok = text.rlike(ISO_INSTANT_PATTERN)
-    date_part = F.regexp_extract(text, ISO_INSTANT_PATTERN, 1)
-    time_part = F.regexp_extract(text, ISO_INSTANT_PATTERN, 2)
-    sign = F.regexp_extract(text, ISO_INSTANT_PATTERN, 5)
-    off_h = F.regexp_extract(text, ISO_INSTANT_PATTERN, 6)
-    off_m = F.regexp_extract(text, ISO_INSTANT_PATTERN, 7)
-    wall = F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz")
-    magnitude = off_h.try_cast("int") * 60 + off_m.try_cast("int")
-    offset_ok = (off_h.try_cast("int") <= 18) & (off_m.try_cast("int") <= 59)
-    offset = (F.when(sign == "", F.lit(0))
-              .when(~offset_ok, F.lit(None).cast("int"))
-              .when(sign == "-", -magnitude)
-              .otherwise(magnitude))
-    good = ok & wall.isNotNull() & offset.isNotNull()
-    wall_clock = F.when(good, wall)
-    offset_minutes = F.when(good, offset).cast("int")
-    utc = F.when(good, F.timestamp_add("MINUTE", -offset, wall))
-    return utc, wall_clock, offset_minutes
+    utc = parse_iso_instant_utc(text)
+    written = F.regexp_replace(text, ZONE_SUFFIX_PATTERN, "").try_cast("timestamp_ntz")
+    wall = F.when(utc.isNotNull(), written)
+    offset = F.timestamp_diff("MINUTE", utc, wall).cast("int")
+    return utc, wall, offset

@@ -17,7 +17,7 @@ from spotcat.functions import (
     aws_batch_label,
     azure_batch_label,
     fits_text_limit,
-    parse_iso_instant,
+    parse_iso_instant_utc,
     parse_price_text,
     strip_currency,
     utc_wall_clock,
@@ -62,17 +62,28 @@ def rejected_rows(df: DataFrame) -> DataFrame:
 
 
 def normalize_aws_spot(history: DataFrame) -> DataFrame:
-    """AWS spot history records to spot rows with batch label, pull and fetch time."""
-    az, itype, prod = F.col("AvailabilityZone"), F.col("InstanceType"), F.col("ProductDescription")
-    price = parse_price_text(F.col("SpotPrice"))
-    utc, _, _ = parse_iso_instant(F.col("Timestamp"))
-    reason = reject_reason([az, itype, prod, F.col("SpotPrice"), F.col("Timestamp")],
-                           [az, itype, prod], number=price, time=utc)
-    return history.select(
-        az.alias("az"), itype.alias("instance_type"), prod.alias("prod_desc"),
-        price.alias("spot_price"), utc.alias("time_stamp"), F.lit("AWS").alias("provider"),
-        aws_batch_label(az, F.col("window_start"), F.col("window_end")).alias("batch"),
-        F.col("pull_id"), F.col("fetched_at"), reason.alias(REASON))
+    """AWS spot history records to spot rows with batch label, pull and fetch time.
+
+    Parsing happens in a first projection and the rules read its results, so
+    each text is parsed once per row.
+    """
+    parsed = history.select(
+        F.col("AvailabilityZone").alias("az"), F.col("InstanceType").alias("instance_type"),
+        F.col("ProductDescription").alias("prod_desc"),
+        parse_price_text(F.col("SpotPrice")).alias("spot_price"),
+        parse_iso_instant_utc(F.col("Timestamp")).alias("time_stamp"),
+        aws_batch_label(F.col("AvailabilityZone"), F.col("window_start"), F.col("window_end"))
+        .alias("batch"),
+        "pull_id", "fetched_at",
+        (F.col("SpotPrice").isNull() | F.col("Timestamp").isNull()).alias("_raw_null"))
+    az, itype, prod = F.col("az"), F.col("instance_type"), F.col("prod_desc")
+    reason = (F.when(_any_null([az, itype, prod]) | F.col("_raw_null"), F.lit(NULL_FIELD))
+              .when(_any_too_long([az, itype, prod]), F.lit(TOO_LONG))
+              .when(F.col("spot_price").isNull(), F.lit(BAD_NUMBER))
+              .when(F.col("time_stamp").isNull(), F.lit(BAD_TIME)))
+    return parsed.select("az", "instance_type", "prod_desc", "spot_price", "time_stamp",
+                         F.lit("AWS").alias("provider"), "batch", "pull_id", "fetched_at",
+                         reason.alias(REASON))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -130,11 +141,17 @@ def normalize_aws_specs(types: DataFrame) -> DataFrame:
 
 def normalize_on_demand(listing: DataFrame) -> DataFrame:
     """Currency text to a USD decimal per list version."""
-    itype, raw = F.col("InstanceType"), F.col("OnDemandPrice")
-    price = parse_price_text(strip_currency(raw))
-    reason = reject_reason([itype, raw], [itype], number=price)
-    return listing.select(itype.alias("instance_type"), price.alias("on_demand_price"),
-                          F.lit("AWS").alias("provider"), F.col("list_date"), reason.alias(REASON))
+    parsed = listing.select(
+        F.col("InstanceType").alias("instance_type"),
+        parse_price_text(strip_currency(F.col("OnDemandPrice"))).alias("on_demand_price"),
+        F.lit("AWS").alias("provider"), "list_date",
+        F.col("OnDemandPrice").isNull().alias("_raw_null"))
+    itype = F.col("instance_type")
+    reason = (F.when(itype.isNull() | F.col("_raw_null"), F.lit(NULL_FIELD))
+              .when(~fits_text_limit(itype), F.lit(TOO_LONG))
+              .when(F.col("on_demand_price").isNull(), F.lit(BAD_NUMBER)))
+    return parsed.select("instance_type", "on_demand_price", "provider", "list_date",
+                         reason.alias(REASON))
 
 
 def normalize_azure_specs(sizes: DataFrame, location: str = "homewest") -> DataFrame:

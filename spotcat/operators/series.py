@@ -189,17 +189,19 @@ def spot_price_volatility(obs: DataFrame) -> DataFrame:
                                                 F.col("_min").cast("double"))).alias("range_ratio"))
 
 
-def zone_coverage(obs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per type: zones, products, observations, first and last seen, and whether a spec exists."""
+def zone_coverage(catalog: DataFrame) -> DataFrame:
+    """Per type: zones, products, observations, first and last seen, and whether a spec exists.
+
+    One pass over the catalog: rows collapse to distinct observations (noting
+    whether any carries a spec), which then aggregate per type.
+    """
     keys = ["provider", "instance_type"]
-    cover = obs.groupBy(*keys).agg(
+    obs = catalog.groupBy(*keys, "az", "prod_desc", "time_stamp", "spot_price").agg(
+        F.max(F.col("vpc").isNotNull()).alias("_spec"))
+    return obs.groupBy(*keys).agg(
         F.countDistinct("az").alias("zones"), F.countDistinct("prod_desc").alias("products"),
         F.count(F.lit(1)).alias("observations"), F.min("time_stamp").alias("first_seen"),
-        F.max("time_stamp").alias("last_seen"))
-    spec = catalog.groupBy(*keys).agg(F.max(F.col("vpc").isNotNull()).alias("has_spec"))
-    return cover.join(spec, keys, "left").select(
-        *keys, "zones", "products", "observations", "first_seen", "last_seen",
-        F.coalesce(F.col("has_spec"), F.lit(False)).alias("has_spec"))
+        F.max("time_stamp").alias("last_seen"), F.max("_spec").alias("has_spec"))
 
 
 def spot_above_list_periods(svod: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ def load_raw_spot_prices(spark: SparkSession, ws: Workspace) -> DataFrame:
     path = ws.raw("spot_prices")
     stored = spark.read.schema(SPOT_TABLE).parquet(path)
     fresh = new_rows(landed_spot(spark, ws), stored)
-    append_rows(fresh.hint("rebalance"), path)
+    append_rows(fresh, path)
     return spark.read.schema(SPOT_TABLE).parquet(path)
 
 

@@ -20,7 +20,7 @@ from spotcat.operators.catalog import (
     azure_spot_catalog,
     observations,
     stage_distinct,
-    unified_catalog,
+    unified_catalog_from_raw,
 )
 from spotcat.operators.incremental import first_load_wins, keep_latest_batch, merge_new_rows
 from spotcat.operators.normalize import (
@@ -35,6 +35,7 @@ from spotcat.operators.normalize import (
     valid_rows,
 )
 from spotcat.schemas import ON_DEMAND_COLUMNS, SPEC_COLUMNS, SPOT_COLUMNS
+from spotcat.session import materialize
 from spotcat.sources.tables import SourceTables
 
 AWS_LANDED_COLUMNS = [*SPOT_COLUMNS, "batch", "pull_id"]
@@ -42,7 +43,12 @@ AZURE_LANDED_COLUMNS = [*SPOT_COLUMNS, "fetch_id", "batch"]
 
 
 class PricePipeline:
-    """All derived tables of one folder of landed source tables."""
+    """All derived tables of one folder of landed source tables.
+
+    Tables that several branches of a plan read (normalised AWS records, the
+    raw spot table, the unified catalog) are written once to the session's
+    shared folder when first used, as a deployment would store them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, location: str = "homewest",
                  regions: Sequence[str] | None = None, skus: Sequence[str] | None = None):
@@ -55,8 +61,8 @@ class PricePipeline:
     # -- ingest -----------------------------------------------------------------------------
     @cached_property
     def aws_spot_checked(self) -> DataFrame:
-        """Every AWS history record normalised, with its reject reason."""
-        return normalize_aws_spot(self.src.aws_spot_history)
+        """Every AWS history record normalised, with its reject reason (stored once)."""
+        return materialize(normalize_aws_spot(self.src.aws_spot_history), "aws_spot_checked")
 
     @cached_property
     def aws_spot_all_pulls(self) -> DataFrame:
@@ -184,8 +190,14 @@ class PricePipeline:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        """The unified cross-provider spot price catalog."""
-        return unified_catalog(self.aws_catalog, self.azure_catalog)
+        """The unified cross-provider spot price catalog.
+
+        Equal to the union of both provider catalogs without duplicates, built
+        in one pass: the final DISTINCT already removes what the staging
+        DISTINCTs would, so the raw rows join the specs of both providers
+        directly and only one full shuffle remains.
+        """
+        return unified_catalog_from_raw(self.raw_spot, self.raw_specs)
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -168,8 +168,7 @@ def spot_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    p = PricePipeline(spark, folder)
-    return series.zone_coverage(p.observations, p.catalog)
+    return series.zone_coverage(PricePipeline(spark, folder).catalog)
 
 
 def spot_above_list_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,3 +29,28 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/spotcat/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return a DataFrame reading it back.
+
+    Used for intermediate tables that several branches of a plan read: they
+    are computed once, their lineage is cut (a lost executor re-reads files
+    instead of recomputing the pipeline), and later scans get column pruning.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-spread a scan over the session's parallelism when it yields fewer splits.
+
+    A large table stored as one unsplittable file is read by a single task;
+    spreading it by high-cardinality columns lets the parsing that follows use
+    every core. Sources already split into enough partitions are left as read.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *columns)

@@ -9,15 +9,18 @@ from pyspark.sql.types import StructType
 
 
 def land_batches(df: DataFrame, path: str,
-                 partition_cols: Sequence[str] = ("provider", "batch")) -> None:
+                 partition_cols: Sequence[str] = ("provider", "batch"),
+                 order_col: str = "time_stamp") -> None:
     """Write rows partitioned by provider and batch label.
 
     Dynamic partition overwrite replaces exactly the labels present in ``df``,
-    so a re-landed batch replaces the earlier one and other batches stay. The
-    rebalance hint lets adaptive execution split a hot label into several
-    files instead of one task writing it alone.
+    so a re-landed batch replaces the earlier one and other batches stay.
+    Rows are range-partitioned on the label and then on ``order_col``, so many
+    small labels share a writer task while a hot label is split across several
+    tasks instead of one task writing it alone.
     """
-    (df.hint("rebalance", *partition_cols)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, *partition_cols, order_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)

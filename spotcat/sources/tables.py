@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcat.schemas import SOURCE_SCHEMAS
+from spotcat.session import spread
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,7 +17,11 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """The six landed tables of one folder, each read once per instance."""
+    """The six landed tables of one folder, each read once per instance.
+
+    The three growing tables are spread over the session's parallelism when
+    stored in fewer splits than that (see :func:`spotcat.session.spread`).
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -27,15 +32,15 @@ class SourceTables:
 
     @cached_property
     def aws_spot_history(self) -> DataFrame:
-        return self._read("aws_spot_history")
+        return spread(self._read("aws_spot_history"), "pull_id", "Timestamp")
 
     @cached_property
     def azure_price_pages(self) -> DataFrame:
-        return self._read("azure_price_pages")
+        return spread(self._read("azure_price_pages"), "page_id")
 
     @cached_property
     def raw_spot_prices(self) -> DataFrame:
-        return self._read("raw_spot_prices")
+        return spread(self._read("raw_spot_prices"), "time_stamp")
 
     @cached_property
     def aws_instance_types(self) -> DataFrame:
