@@ -16,13 +16,14 @@ def keep_latest_batch(rows: DataFrame, label: str = "batch", unit: str = "pull_i
 
     This is what landing units one after another with per-label overwrite leaves
     behind, computed in one pass: a small per-label aggregate (partial
-    aggregation before the shuffle) joined back by label and unit.
+    aggregation before the shuffle) joined back by label and unit. The
+    aggregate has one row per label; adaptive execution measures it at run
+    time and broadcasts it when small, else keeps a shuffle join.
     """
-    from spotcat.operators.catalog import dimension_join
     latest = (rows.groupBy(label)
               .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_latest"))
               .select(label, F.col(f"_latest.{unit}").alias(unit)))
-    return dimension_join(rows, latest, [label, unit], "left_semi")
+    return rows.join(latest, [label, unit], "left_semi")
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str] = FULL_KEY) -> DataFrame:
