@@ -211,3 +211,59 @@ def cross_provider_size_match(catalog: DataFrame, month: str = "2026-03") -> Dat
                .otherwise(F.lit("tie")))
     return both.select("vcpu", "memory_gib", "aws_avg", "azure_avg", "aws_types", "azure_types",
                        cheaper.alias("cheaper"))
+
+
+def list_price_changes(on_demand_versions: DataFrame) -> DataFrame:
+    """Changes of each AWS type's list price between consecutive list versions listing it.
+
+    Versions that list a type with several distinct prices are ambiguous and
+    neither start nor end a change.
+    """
+    versions = list_price_versions(on_demand_versions)
+    w = Window.partitionBy("instance_type").orderBy("list_date")
+    paired = (versions.withColumn("_prev_date", F.lag("list_date").over(w))
+              .withColumn("_prev_price", F.lag("on_demand_price").over(w))
+              .withColumn("_prev_prices", F.lag("prices").over(w)))
+    changed = paired.where((F.col("prices") == 1) & (F.col("_prev_prices") == 1)
+                           & (F.col("on_demand_price") != F.col("_prev_price")))
+    return changed.select(
+        "instance_type", F.col("_prev_date").alias("from_date"), F.col("list_date").alias("to_date"),
+        F.col("_prev_price").alias("from_price"), F.col("on_demand_price").alias("to_price"),
+        (F.try_divide(F.col("on_demand_price").cast("double"), F.col("_prev_price").cast("double"))
+         - F.lit(1.0)).alias("change"))
+
+
+def windows_premium(items: DataFrame) -> DataFrame:
+    """Monthly premium of Azure Windows spot meters over the Linux spot meter of the same request.
+
+    Within one request a Windows spot item (product ending ' Windows') pairs
+    with the single spot item of the same meter whose product is the same name
+    without ' Windows'. premium = sum(windows) / sum(linux) - 1.
+    """
+    spot = items.where((F.col("type") == "Consumption") & F.col("meterName").endswith(" Spot"))
+    windows = spot.where(F.col("productName").endswith(" Windows")).select(
+        "fetch_id", "region", "sku", "fetched_at", "meterName",
+        F.expr("left(productName, length(productName) - 8)").alias("base_product"),
+        F.col("retailPrice").alias("windows_price"))
+    linux = (spot.groupBy("fetch_id", "meterName", F.col("productName").alias("base_product"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("retailPrice").alias("linux_price"))
+             .where(F.col("n") == 1))
+    pairs = windows.join(linux, ["fetch_id", "meterName", "base_product"]).where(
+        F.col("windows_price").isNotNull() & F.col("linux_price").isNotNull())
+    return (pairs.withColumn("month", year_month(utc_wall_clock(F.col("fetched_at"))))
+            .groupBy("region", "sku", "month")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.sum("windows_price").alias("w"),
+                 F.sum("linux_price").alias("l"))
+            .select("region", "sku", "month", "pairs",
+                    (F.try_divide(F.col("w").cast("double"), F.col("l").cast("double"))
+                     - F.lit(1.0)).alias("premium")))
+
+
+def zone_month_discount(svod: DataFrame) -> DataFrame:
+    """Mean discount and observations per zone and calendar month."""
+    return (svod.groupBy("az", year_month(F.col("time_stamp")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("observations"), F.sum("spot_price").alias("s"),
+                 F.sum("on_demand_price").alias("l"),
+                 F.countDistinct("instance_type").alias("types"))
+            .select("az", "month", "observations", "types",
+                    ratio_discount(F.col("s"), F.col("l")).alias("mean_discount")))

@@ -365,6 +365,35 @@ def _quality_report_sql() -> str:
 
 
 _MORE = {
+    "list_price_changes": """
+SELECT instance_type, prev_date AS from_date, list_date AS to_date, prev_price AS from_price,
+       on_demand_price AS to_price,
+       CAST(on_demand_price AS DOUBLE) / nullif(CAST(prev_price AS DOUBLE), 0) - 1 AS change
+FROM (SELECT *, lag(list_date) OVER w AS prev_date, lag(on_demand_price) OVER w AS prev_price,
+             lag(prices) OVER w AS prev_prices
+      FROM (SELECT instance_type, list_date, min(on_demand_price) AS on_demand_price,
+                   count(DISTINCT on_demand_price) AS prices FROM on_demand GROUP BY ALL)
+      WINDOW w AS (PARTITION BY instance_type ORDER BY list_date))
+WHERE prices = 1 AND prev_prices = 1 AND on_demand_price <> prev_price""",
+    "windows_premium": """
+SELECT w.region, w.sku, strftime(timezone('UTC', w.fetched_at), '%Y-%m') AS month,
+       count(*) AS pairs,
+       CAST(sum(w.price) AS DOUBLE) / nullif(CAST(sum(l.price) AS DOUBLE), 0) - 1 AS premium
+FROM (SELECT fetch_id, region, sku, fetched_at, it.meterName AS meter,
+             left(it.productName, length(it.productName) - 8) AS base, it.retailPrice AS price
+      FROM items WHERE it.type = 'Consumption' AND suffix(it.meterName, ' Spot')
+        AND suffix(it.productName, ' Windows')) w
+JOIN (SELECT fetch_id, it.meterName AS meter, it.productName AS product,
+             min(it.retailPrice) AS price
+      FROM items WHERE it.type = 'Consumption' AND suffix(it.meterName, ' Spot')
+      GROUP BY ALL HAVING count(*) = 1) l
+  ON w.fetch_id = l.fetch_id AND w.meter = l.meter AND w.base = l.product
+WHERE w.price IS NOT NULL AND l.price IS NOT NULL
+GROUP BY ALL""",
+    "zone_month_discount": f"""
+SELECT az, strftime(time_stamp, '%Y-%m') AS month, count(*) AS observations,
+       count(DISTINCT instance_type) AS types, {DISCOUNT} AS mean_discount
+FROM svod GROUP BY ALL""",
     "ingest_aws": """
 SELECT az, instance_type, prod_desc, spot_price, time_stamp, provider, batch, pull_id
 FROM aws_landed""",

@@ -86,6 +86,21 @@ def cross_provider_size_match(spark: SparkSession, folder: str, month: str = "20
     return insights.cross_provider_size_match(PricePipeline(spark, folder).catalog, month)
 
 
+def list_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """AWS list price changes between consecutive list versions of each type."""
+    return insights.list_price_changes(PricePipeline(spark, folder).on_demand)
+
+
+def windows_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly premium of Azure Windows spot prices over Linux ones in the same request."""
+    return insights.windows_premium(page_items(PricePipeline(spark, folder).src.azure_price_pages))
+
+
+def zone_month_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean spot discount against list price per zone and month."""
+    return insights.zone_month_discount(_svod(PricePipeline(spark, folder)))
+
+
 # -- filters -------------------------------------------------------------------------------------
 def filter_lookback_query(spark: SparkSession, folder: str) -> DataFrame:
     return filter_lookback(PricePipeline(spark, folder).aws_spot_landed)

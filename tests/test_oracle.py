@@ -68,6 +68,9 @@ QUERY_FUNCTIONS = {
     "stream_latest_price": stream.stream_latest_price_job,
     "stream_discount_by_type": stream.stream_discount_by_type_job,
     "spec_history_scd2": q.spec_history_scd2,
+    "list_price_changes": q.list_price_changes,
+    "windows_premium": q.windows_premium,
+    "zone_month_discount": q.zone_month_discount,
 }
 
 ORACLE = oracle_queries()
