@@ -2,8 +2,12 @@
 
 A series is (provider, az, instance_type, prod_desc). Its *records* are its
 distinct time_stamp values, each with the lowest price seen at that instant.
-Series-ordered operators use windows partitioned by series and ordered by
-time; the sort spills to disk, so a long series costs time but not memory.
+
+Operators that need a record's neighbours (previous or next record of its
+series) never sort a whole series in one task: :func:`with_neighbors` orders
+records within (series, day) buckets and links the buckets through a small
+per-day summary, so one very long series spreads over as many tasks as it
+has days.
 """
 
 from __future__ import annotations
@@ -35,8 +39,41 @@ def records(obs: DataFrame) -> DataFrame:
     return obs.groupBy(*SERIES, "time_stamp").agg(F.min("spot_price").alias("spot_price"))
 
 
-def _series_window() -> Window:
-    return Window.partitionBy(*SERIES).orderBy("time_stamp")
+def with_neighbors(rec: DataFrame, keys=SERIES, ts: str = "time_stamp",
+                   value: str = "spot_price") -> DataFrame:
+    """Add ``prev_ts``, ``prev_value``, ``next_ts`` and ``next_value`` to each record.
+
+    ``rec`` holds one row per (keys, ts). Neighbours inside a UTC day come from
+    a window over (series, day); the first and last record of a day take theirs
+    from the nearest earlier or later day with records, found in a per-day
+    summary with one row per series and day.
+    """
+    keys = list(keys)
+    local = Window.partitionBy(*keys, "_day").orderBy(ts)
+    rec = (rec.withColumn("_day", F.to_date(F.col(ts)))
+           .withColumn("_lp_ts", F.lag(ts).over(local))
+           .withColumn("_lp_v", F.lag(value).over(local))
+           .withColumn("_ln_ts", F.lead(ts).over(local))
+           .withColumn("_ln_v", F.lead(value).over(local)))
+    across = Window.partitionBy(*keys).orderBy("_day")
+    days = (rec.groupBy(*keys, "_day")
+            .agg(F.min(ts).alias("_first_ts"), F.min_by(value, ts).alias("_first_v"),
+                 F.max(ts).alias("_last_ts"), F.max_by(value, ts).alias("_last_v"))
+            .select(*keys, "_day",
+                    F.lag("_last_ts").over(across).alias("_dp_ts"),
+                    F.lag("_last_v").over(across).alias("_dp_v"),
+                    F.lead("_first_ts").over(across).alias("_dn_ts"),
+                    F.lead("_first_v").over(across).alias("_dn_v")))
+    joined = rec.join(days, [*keys, "_day"])
+    first_of_day = F.col("_lp_ts").isNull()
+    last_of_day = F.col("_ln_ts").isNull()
+    base = [c for c in rec.columns if not c.startswith("_")]
+    return joined.select(
+        *base,
+        F.when(first_of_day, F.col("_dp_ts")).otherwise(F.col("_lp_ts")).alias("prev_ts"),
+        F.when(first_of_day, F.col("_dp_v")).otherwise(F.col("_lp_v")).alias("prev_value"),
+        F.when(last_of_day, F.col("_dn_ts")).otherwise(F.col("_ln_ts")).alias("next_ts"),
+        F.when(last_of_day, F.col("_dn_v")).otherwise(F.col("_ln_v")).alias("next_value"))
 
 
 def _last_price(ts: str = "time_stamp", price: str = "spot_price") -> Column:
@@ -46,10 +83,9 @@ def _last_price(ts: str = "time_stamp", price: str = "spot_price") -> Column:
 
 def price_change_log(obs: DataFrame) -> DataFrame:
     """First record of every series and every record whose price differs from the previous."""
-    w = _series_window()
-    rec = (records(obs)
-           .withColumn("prev_time_stamp", F.lag("time_stamp").over(w))
-           .withColumn("prev_price", F.lag("spot_price").over(w)))
+    rec = with_neighbors(records(obs)).select(
+        *SERIES, "time_stamp", "spot_price", F.col("prev_ts").alias("prev_time_stamp"),
+        F.col("prev_value").alias("prev_price"))
     change = F.try_divide(F.col("spot_price").cast("double"),
                           F.col("prev_price").cast("double")) - F.lit(1.0)
     return (rec.where(F.col("prev_price").isNull() | (F.col("spot_price") != F.col("prev_price")))
@@ -70,9 +106,9 @@ def daily_spot_summary(obs: DataFrame) -> DataFrame:
 
 def _holding_intervals(obs: DataFrame, end: datetime) -> DataFrame:
     """Records with the instant their price stops holding: the next record, else ``end``."""
-    w = _series_window()
-    rec = records(obs).withColumn("_next", F.lead("time_stamp").over(w))
-    return rec.withColumn("until", F.coalesce(F.col("_next"), ntz(end))).drop("_next")
+    rec = with_neighbors(records(obs))
+    return rec.select(*SERIES, "time_stamp", "spot_price",
+                      F.coalesce(F.col("next_ts"), ntz(end)).alias("until"))
 
 
 DEFAULT_END = datetime(2026, 7, 1)
@@ -207,8 +243,10 @@ def zone_coverage(catalog: DataFrame) -> DataFrame:
 def spot_above_list_periods(svod: DataFrame) -> DataFrame:
     """Maximal runs of records of an AWS series priced at or above the list price.
 
-    Types listed with several distinct prices are left out. Runs are found as
-    gaps and islands: a running count of run starts numbers the runs.
+    Types listed with several distinct prices are left out. A record starts a
+    run when it is at or above the list price and its previous record is not;
+    every record of a run belongs to the latest start at or before it, found
+    per day and carried across days through a per-day summary.
     """
     keys = ["az", "instance_type", "prod_desc"]
     single = (svod.groupBy("instance_type")
@@ -217,16 +255,23 @@ def spot_above_list_periods(svod: DataFrame) -> DataFrame:
     rows = svod.join(single, ["instance_type"], "left_semi")
     rec = rows.groupBy(*keys, "time_stamp").agg(F.min("spot_price").alias("spot_price"),
                                                 F.min("on_demand_price").alias("list_price"))
-    w = Window.partitionBy(*keys).orderBy("time_stamp")
-    above = F.col("spot_price") >= F.col("list_price")
-    rec = (rec.withColumn("_above", above)
-           .withColumn("_next", F.lead("time_stamp").over(w))
-           .withColumn("_prev_above", F.lag("_above").over(w)))
-    starts = F.col("_above") & F.coalesce(~F.col("_prev_above"), F.lit(True))
-    rec = rec.withColumn("_run", F.sum(F.when(starts, 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = (rec.where(F.col("_above")).groupBy(*keys, "_run")
-            .agg(F.min("time_stamp").alias("start_time"),
-                 F.max_by("_next", "time_stamp").alias("end_time"),
+    rec = with_neighbors(rec, keys).withColumn("_above", F.col("spot_price") >= F.col("list_price"))
+    starts = F.col("_above") & (F.col("prev_value").isNull()
+                                | (F.col("prev_value") < F.col("list_price")))
+    rec = rec.withColumn("_start", F.when(starts, F.col("time_stamp"))).withColumn(
+        "_day", F.to_date("time_stamp"))
+    within = Window.partitionBy(*keys, "_day").orderBy("time_stamp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rec = rec.withColumn("_local_start", F.max("_start").over(within))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = (rec.groupBy(*keys, "_day").agg(F.max("_start").alias("_day_start"))
+               .withColumn("_carried", F.max("_day_start").over(before))
+               .select(*keys, "_day", "_carried"))
+    above = (rec.where(F.col("_above")).join(carried, [*keys, "_day"])
+             .withColumn("_run", F.coalesce(F.col("_local_start"), F.col("_carried"))))
+    runs = (above.groupBy(*keys, "_run")
+            .agg(F.max_by("next_ts", "time_stamp").alias("end_time"),
                  F.count(F.lit(1)).alias("records"), F.max("spot_price").alias("max_price")))
-    return runs.select(*keys, "start_time", "end_time", "records", "max_price")
+    return runs.select(*keys, F.col("_run").alias("start_time"), "end_time", "records",
+                       "max_price")
