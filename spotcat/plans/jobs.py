@@ -20,11 +20,10 @@ from pyspark.sql import types as T
 from spotcat.operators.catalog import aws_spot_catalog, azure_spot_catalog, unified_catalog
 from spotcat.operators.checks import quality_report
 from spotcat.operators.filters import filter_lookback
-from spotcat.operators.incremental import first_load_wins, new_rows
-from spotcat.operators.normalize import REASON, rejected_rows
+from spotcat.operators.incremental import first_load_wins, latest_load, new_rows
+from spotcat.operators.normalize import rejected_rows
 from spotcat.plans.pipeline import AWS_LANDED_COLUMNS, AZURE_LANDED_COLUMNS, PricePipeline
 from spotcat.schemas import (
-    CATALOG_COLUMNS,
     ON_DEMAND_COLUMNS,
     ON_DEMAND_TABLE,
     PRICE,
@@ -307,10 +306,7 @@ def refresh_all(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
 
 def latest_spec_snapshot(spark: SparkSession, p: PricePipeline, ws: Workspace) -> DataFrame:
     """Replace the raw spec table with each type's rows from its latest valid snapshot."""
-    from spotcat.operators.incremental import latest_load
     latest = latest_load(p.spec_snapshots, "snapshot_at").select(*SPEC_COLUMNS, "snapshot_at")
     latest.write.mode("overwrite").parquet(ws.raw("specs_latest"))
     return spark.read.schema(AWS_SPECS_LANDED).parquet(ws.raw("specs_latest"))
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name != "REASON"]

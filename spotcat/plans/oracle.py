@@ -365,6 +365,8 @@ def _quality_report_sql() -> str:
 
 
 _MORE = {
+    "ingest_azure_specs": """
+SELECT instance_type, vpc, memory, provider, snapshot_at FROM azure_specs""",
     "list_price_changes": """
 SELECT instance_type, prev_date AS from_date, list_date AS to_date, prev_price AS from_price,
        on_demand_price AS to_price,
@@ -721,5 +723,8 @@ JOIN (SELECT DISTINCT instance_type, free_tier, architecture, cpu_speed, vpc, me
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> complete DuckDB SQL over views named as the source tables."""
-    finals = {**_FINAL, **_MORE, "run_quality_checks": _quality_report_sql()}
+    gated = (f"SELECT * FROM catalog WHERE NOT EXISTS "
+             f"(SELECT 1 FROM ({_quality_report_sql()}) WHERE should_error)")
+    finals = {**_FINAL, **_MORE, "run_quality_checks": _quality_report_sql(),
+              "publish_catalog_version": gated, "refresh_all": gated}
     return {name: PIPELINE_SQL + final for name, final in finals.items()}
