@@ -10,9 +10,19 @@ from spotcat.sources.warehouse import (
     read_table,
 )
 from spotcat.sources.jdbc import export_jdbc
+from spotcat.sources.payloads import (
+    parse_payload,
+    read_aws_instance_type_payloads,
+    read_aws_spot_payloads,
+    read_azure_price_payloads,
+    read_azure_vm_size_payloads,
+    read_on_demand_json,
+)
 
 __all__ = [
     "SourceTables", "read_source", "scan_landed_files", "land_batches", "land_snapshot",
     "read_landed", "append_rows", "latest_published", "publish_version", "write_table",
-    "read_table", "export_jdbc",
+    "read_table", "export_jdbc", "parse_payload", "read_aws_instance_type_payloads",
+    "read_aws_spot_payloads", "read_azure_price_payloads", "read_azure_vm_size_payloads",
+    "read_on_demand_json",
 ]
