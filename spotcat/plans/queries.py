@@ -328,17 +328,23 @@ def _landed_workspace(spark: SparkSession, folder: str, name: str) -> Workspace:
 
 
 def load_raw_spot_prices_job(spark: SparkSession, folder: str) -> DataFrame:
-    ws = _landed_workspace(spark, folder, "load_raw_spot_prices")
+    p, ws = _job(spark, folder, "load_raw_spot_prices")
+    jobs.ingest_aws_spot(p, ws)
+    jobs.ingest_azure_spot(p, ws)
+    jobs.migrate_warehouse_raw(p, ws)
     return jobs.load_raw_spot_prices(spark, ws)
 
 
 def load_raw_specs_job(spark: SparkSession, folder: str) -> DataFrame:
-    ws = _landed_workspace(spark, folder, "load_raw_specs")
+    p, ws = _job(spark, folder, "load_raw_specs")
+    jobs.ingest_aws_specs(p, ws)
+    jobs.ingest_azure_specs(p, ws)
     return jobs.load_raw_specs(spark, ws)
 
 
 def load_raw_on_demand_job(spark: SparkSession, folder: str) -> DataFrame:
-    ws = _landed_workspace(spark, folder, "load_raw_on_demand")
+    p, ws = _job(spark, folder, "load_raw_on_demand")
+    jobs.ingest_on_demand(p, ws)
     return jobs.load_raw_on_demand(spark, ws)
 
 
