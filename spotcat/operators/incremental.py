@@ -20,7 +20,12 @@ def keep_latest_batch(rows: DataFrame, label: str = "batch", unit: str = "pull_i
     aggregate has one row per label; adaptive execution measures it at run
     time and broadcasts it when small, else keeps a shuffle join.
     """
-    latest = (rows.groupBy(label)
+    first, *rest = order
+    # Hash-aggregate the big input down to one row per (label, unit) first; the
+    # struct ordering (which needs a sort-based aggregate) then runs on that small result.
+    per_unit = rows.groupBy(label, unit, *[c for c in rest if c != unit]).agg(
+        F.max(first).alias(first))
+    latest = (per_unit.groupBy(label)
               .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_latest"))
               .select(label, F.col(f"_latest.{unit}").alias(unit)))
     return rows.join(latest, [label, unit], "left_semi")

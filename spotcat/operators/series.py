@@ -76,9 +76,6 @@ def with_neighbors(rec: DataFrame, keys=SERIES, ts: str = "time_stamp",
         F.when(last_of_day, F.col("_dn_v")).otherwise(F.col("_ln_v")).alias("next_value"))
 
 
-def _last_price(ts: str = "time_stamp", price: str = "spot_price") -> Column:
-    """Price at the latest time_stamp, the lowest when several share it (one aggregate)."""
-    return F.max(F.struct(F.col(ts).alias("t"), (-F.col(price)).alias("neg")))
 
 
 def price_change_log(obs: DataFrame) -> DataFrame:
@@ -94,14 +91,21 @@ def price_change_log(obs: DataFrame) -> DataFrame:
 
 
 def daily_spot_summary(obs: DataFrame) -> DataFrame:
-    """Daily count, range, mean and closing price per series."""
-    agg = (obs.groupBy(*SERIES, F.to_date("time_stamp").alias("day"))
-           .agg(F.count(F.lit(1)).alias("observations"), F.min("spot_price").alias("min_price"),
-                F.max("spot_price").alias("max_price"), F.sum("spot_price").alias("_sum"),
-                _last_price().alias("_last")))
+    """Daily count, range, mean and closing price per series.
+
+    Two hash aggregates: per instant (count, sum, range, lowest price), then per
+    day, where the closing price is the lowest price at the day's latest instant.
+    """
+    per_instant = obs.groupBy(*SERIES, F.to_date("time_stamp").alias("day"), "time_stamp").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spot_price").alias("s"),
+        F.min("spot_price").alias("lo"), F.max("spot_price").alias("hi"))
+    agg = per_instant.groupBy(*SERIES, "day").agg(
+        F.sum("n").alias("observations"), F.min("lo").alias("min_price"),
+        F.max("hi").alias("max_price"), F.sum("s").alias("_sum"),
+        F.max_by("lo", "time_stamp").alias("last_price"))
     return agg.select(*SERIES, "day", "observations", "min_price", "max_price",
                       (F.col("_sum").cast("double") / F.col("observations")).alias("avg_price"),
-                      (-F.col("_last.neg")).alias("last_price"))
+                      "last_price")
 
 
 def _holding_intervals(obs: DataFrame, end: datetime) -> DataFrame:
@@ -162,11 +166,12 @@ def hourly_spot_grid(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
 def latest_spot_price(obs: DataFrame, as_of: datetime = datetime(2026, 1, 1)) -> DataFrame:
     """The price in force for every series at ``as_of``, with its age in seconds."""
     at = ntz(as_of)
-    agg = (obs.where(F.col("time_stamp") <= at).groupBy(*SERIES)
-           .agg(_last_price().alias("_last")))
-    ts = F.col("_last.t")
-    return agg.select(*SERIES, ts.alias("time_stamp"), (-F.col("_last.neg")).alias("spot_price"),
-                      F.timestamp_diff("SECOND", ts, at).cast("bigint").alias("age_seconds"))
+    rec = records(obs.where(F.col("time_stamp") <= at))
+    agg = rec.groupBy(*SERIES).agg(F.max("time_stamp").alias("time_stamp"),
+                                   F.max_by("spot_price", "time_stamp").alias("spot_price"))
+    return agg.select(*SERIES, "time_stamp", "spot_price",
+                      F.timestamp_diff("SECOND", F.col("time_stamp"), at).cast("bigint")
+                      .alias("age_seconds"))
 
 
 def stale_series(obs: DataFrame, as_of: datetime = datetime(2026, 7, 1), limit_days: int = 7

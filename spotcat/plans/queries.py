@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotcat.functions import unit_order_key
 from spotcat.operators import audits, insights, series, sketches, specs
 from spotcat.operators.checks import check_not_null, check_unique, check_unique_key
 from spotcat.operators.filters import filter_aws_offers, filter_lookback
@@ -264,11 +265,9 @@ def replay_reference_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild what an append loop with a timestamp-only merge stored from the landed batches."""
     p = PricePipeline(spark, folder)
     aws = p.aws_spot_landed_with_time.select(
-        *SPOT_COLUMNS, F.struct("fetched_at", F.col("pull_id").alias("id"),
-                                F.lit(0).alias("p")).alias("_order"))
+        *SPOT_COLUMNS, unit_order_key(F.col("fetched_at"), F.col("pull_id"), 0).alias("_order"))
     azure = p.azure_spot_landed_with_time.select(
-        *SPOT_COLUMNS, F.struct("fetched_at", F.col("fetch_id").alias("id"),
-                                F.lit(1).alias("p")).alias("_order"))
+        *SPOT_COLUMNS, unit_order_key(F.col("fetched_at"), F.col("fetch_id"), 1).alias("_order"))
     return audits.replay_timestamp_merge(aws.unionByName(azure))
 
 

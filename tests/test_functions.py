@@ -82,3 +82,17 @@ def test_parenthesised_suffix(spark):
                                 ("Linux/UNIX (a) (b)",), ("Windows ",)], "p string")
     got = [r[0] for r in df.select(strip_parenthesised_suffix(F.col("p"))).collect()]
     assert got == ["Linux/UNIX", "Linux/UNIX", "Linux/UNIX (a)", "Windows "]
+
+
+def test_unit_order_key_orders_time_then_id_then_provider(spark):
+    from spotcat.functions import unit_order_key
+    rows = [(dt.datetime(2025, 1, 1, 0, 0, 0, 1), 5, 1), (dt.datetime(2025, 1, 1), 9, 1),
+            (dt.datetime(2025, 1, 1), 9, 0), (dt.datetime(2025, 1, 1), -3, 1),
+            (dt.datetime(1969, 12, 31), 2 ** 62, 0)]
+    df = spark.createDataFrame(rows, "t timestamp, id bigint, p int")
+    keyed = df.select("t", "id", "p", unit_order_key(F.col("t"), F.col("id"), 0).alias("k0"),
+                      unit_order_key(F.col("t"), F.col("id"), 1).alias("k1"))
+    ranked = [(r["t"], r["id"], r["p"]) for r in keyed.select(
+        "t", "id", "p", F.when(F.col("p") == 0, F.col("k0")).otherwise(F.col("k1")).alias("k"))
+        .orderBy("k").collect()]
+    assert ranked == sorted(rows)
