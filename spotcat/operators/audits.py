@@ -30,6 +30,16 @@ def parse_spot_timestamps(history: DataFrame) -> DataFrame:
                         offset.alias("offset_minutes"))
 
 
+def _smallest_text(df: DataFrame, key: str, column: str, alias: str) -> DataFrame:
+    """Smallest non-NULL text of ``column`` per ``key``.
+
+    The distinct (key, text) pairs are found first with a hash aggregate; the
+    text minimum (a sort-based aggregate in Spark) then runs on those few pairs.
+    """
+    pairs = df.where(F.col(column).isNotNull()).select(key, column).distinct()
+    return pairs.groupBy(key).agg(F.min(column).alias(alias))
+
+
 def duplicate_pull_report(history: DataFrame) -> DataFrame:
     """Per pull: rows, distinct contents, copies inside it, and contents seen in earlier pulls.
 
@@ -43,12 +53,14 @@ def duplicate_pull_report(history: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "pull_id")
     per_pull = per_pull.withColumn("_seen", F.min(order).over(w) != order)
     agg = per_pull.groupBy("pull_id").agg(
-        F.min("AvailabilityZone").alias("az"), F.min("fetched_at").alias("fetched_at"),
+        F.min("fetched_at").alias("fetched_at"),
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if("_seen").alias("seen_before"))
-    return agg.select("pull_id", "az", "fetched_at", "rows", "distinct_rows",
-                      (F.col("rows") - F.col("distinct_rows")).alias("in_pull_copies"),
-                      "seen_before", (F.col("distinct_rows") - F.col("seen_before")).alias("new_rows"))
+    zones = _smallest_text(history, "pull_id", "AvailabilityZone", "az")
+    return agg.join(zones, ["pull_id"], "left").select(
+        "pull_id", "az", "fetched_at", "rows", "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("in_pull_copies"),
+        "seen_before", (F.col("distinct_rows") - F.col("seen_before")).alias("new_rows"))
 
 
 def late_arrivals_report(history: DataFrame) -> DataFrame:
@@ -112,37 +124,50 @@ def unmatched_types(raw_spot: DataFrame, raw_specs: DataFrame, raw_on_demand: Da
 
 def azure_page_chain_check(pages: DataFrame) -> DataFrame:
     """Requests whose landed pages are not a complete 0..n-1 chain ending in an empty link."""
-    pg = distinct_pages(pages).withColumn(
-        "_empty", F.col("NextPageLink").isNull() | (F.col("NextPageLink") == ""))
+    pg = distinct_pages(pages, ["page_id", "fetch_id", "fetched_at", "page_no", "NextPageLink",
+                                "Items"])
+    pg = pg.select("fetch_id", "fetched_at", "page_no", F.size("Items").alias("_items"),
+                   (F.col("NextPageLink").isNull() | (F.col("NextPageLink") == "")).alias("_empty"))
     agg = pg.groupBy("fetch_id").agg(
-        F.min("region").alias("region"), F.min("sku").alias("sku"),
         F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("pages"),
-        F.sum(F.size("Items")).alias("items"), F.max("page_no").alias("max_page_no"),
+        F.sum("_items").alias("items"), F.max("page_no").alias("max_page_no"),
         F.min("page_no").alias("_min"), F.countDistinct("page_no").alias("_distinct"),
         F.max_by("_empty", "page_no").alias("_last_empty"), F.count_if("_empty").alias("_empties"))
     complete = ((F.col("_min") == 0) & (F.col("max_page_no") == F.col("pages") - 1)
                 & (F.col("_distinct") == F.col("pages")) & F.col("_last_empty")
                 & (F.col("_empties") == 1))
-    return agg.where(~complete).select("fetch_id", "region", "sku", "fetched_at", "pages",
-                                       F.col("items").cast("bigint"), "max_page_no")
+    request = pages.select("fetch_id", "region", "sku")
+    names = (_smallest_text(request, "fetch_id", "region", "region")
+             .join(_smallest_text(request, "fetch_id", "sku", "sku"), ["fetch_id"], "full"))
+    return agg.where(~complete).join(names, ["fetch_id"], "left").select(
+        "fetch_id", "region", "sku", "fetched_at", "pages", F.col("items").cast("bigint"),
+        "max_page_no")
 
 
 def batch_labels(history: DataFrame, pages: DataFrame) -> DataFrame:
     """The landing label of every AWS pull and Azure request, with its row count."""
-    aws = (history.groupBy("pull_id").agg(
-        F.min("AvailabilityZone").alias("_zone"), F.min("window_start").alias("_ws"),
-        F.min("window_end").alias("_we"), F.min("fetched_at").alias("fetched_at"),
-        F.count(F.lit(1)).alias("rows"))
-        .where(F.col("_zone").isNotNull())
-        .select(F.lit("AWS").alias("provider"), F.col("pull_id").alias("batch_id"),
-                aws_batch_label(F.col("_zone"), F.col("_ws"), F.col("_we")).alias("batch"),
-                "fetched_at", "rows"))
-    azure = (distinct_pages(pages).groupBy("fetch_id").agg(
-        F.min("sku").alias("_sku"), F.min("region").alias("_region"),
+    per_zone = history.groupBy("pull_id", "AvailabilityZone").agg(
+        F.min("window_start").alias("_ws"), F.min("window_end").alias("_we"),
+        F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("rows"))
+    pulls = per_zone.groupBy("pull_id").agg(
+        F.min("_ws").alias("_ws"), F.min("_we").alias("_we"),
+        F.min("fetched_at").alias("fetched_at"), F.sum("rows").alias("rows"))
+    zones = _smallest_text(per_zone, "pull_id", "AvailabilityZone", "_zone")
+    aws = (pulls.join(zones, ["pull_id"])
+           .select(F.lit("AWS").alias("provider"), F.col("pull_id").alias("batch_id"),
+                   aws_batch_label(F.col("_zone"), F.col("_ws"), F.col("_we")).alias("batch"),
+                   "fetched_at", F.col("rows").cast("bigint")))
+    pg = distinct_pages(pages, ["page_id", "fetch_id", "sku", "region", "fetched_at", "Items"])
+    per_request = pg.groupBy("fetch_id", "sku", "region").agg(
         F.min("fetched_at").alias("fetched_at"), F.sum(F.size("Items")).alias("rows"))
-        .select(F.lit("Azure").alias("provider"), F.col("fetch_id").alias("batch_id"),
-                azure_batch_label(F.col("_sku"), F.col("_region"), F.col("fetched_at")).alias("batch"),
-                "fetched_at", F.col("rows").cast("bigint")))
+    requests = per_request.groupBy("fetch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.sum("rows").alias("rows"))
+    names = (_smallest_text(per_request, "fetch_id", "sku", "_sku")
+             .join(_smallest_text(per_request, "fetch_id", "region", "_region"), ["fetch_id"]))
+    azure = (requests.join(names, ["fetch_id"])
+             .select(F.lit("Azure").alias("provider"), F.col("fetch_id").alias("batch_id"),
+                     azure_batch_label(F.col("_sku"), F.col("_region"), F.col("fetched_at"))
+                     .alias("batch"), "fetched_at", F.col("rows").cast("bigint")))
     return aws.unionByName(azure)
 
 

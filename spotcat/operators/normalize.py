@@ -86,15 +86,26 @@ def normalize_aws_spot(history: DataFrame) -> DataFrame:
                          reason.alias(REASON))
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Pages landed twice carry the same page_id and identical content: keep one."""
-    return pages.dropDuplicates(["page_id"])
+PAGE_REQUEST_COLUMNS = ["page_id", "fetch_id", "fetched_at", "region", "sku"]
+
+
+def distinct_pages(pages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Pages landed twice carry the same page_id and identical content: keep one.
+
+    The page id and the needed columns are de-duplicated as whole rows, which
+    stays a hash aggregate (keeping arbitrary columns per page id would need a
+    sort-based one because the item arrays cannot be updated in place).
+    """
+    cols = list(columns) if columns is not None else pages.columns
+    if "page_id" not in cols:
+        cols = ["page_id", *cols]
+    return pages.select(*cols).distinct()
 
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per price item of every distinct page, with the page's request columns."""
-    return distinct_pages(pages).select(
-        "page_id", "fetch_id", "fetched_at", "region", "sku", F.inline("Items"))
+    return distinct_pages(pages, [*PAGE_REQUEST_COLUMNS, "Items"]).select(
+        *PAGE_REQUEST_COLUMNS, F.inline("Items"))
 
 
 def spot_items(items: DataFrame, regions: Sequence[str] | None = None,
