@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spotcat.functions import year_month
 from spotcat.operators.insights import linux_only
 from spotcat.schemas import SERIES
+from spotcat.session import materialize
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -55,10 +56,16 @@ def with_neighbors(rec: DataFrame, keys=SERIES, ts: str = "time_stamp",
            .withColumn("_lp_v", F.lag(value).over(local))
            .withColumn("_ln_ts", F.lead(ts).over(local))
            .withColumn("_ln_v", F.lead(value).over(local)))
+    # Both the per-day summary and the final join read these records: store them
+    # once so the pipeline below is not computed twice.
+    rec = materialize(rec, "series_records")
     across = Window.partitionBy(*keys).orderBy("_day")
+    first, last = F.col("_lp_ts").isNull(), F.col("_ln_ts").isNull()
     days = (rec.groupBy(*keys, "_day")
-            .agg(F.min(ts).alias("_first_ts"), F.min_by(value, ts).alias("_first_v"),
-                 F.max(ts).alias("_last_ts"), F.max_by(value, ts).alias("_last_v"))
+            .agg(F.max(F.when(first, F.col(ts))).alias("_first_ts"),
+                 F.max(F.when(first, F.col(value))).alias("_first_v"),
+                 F.max(F.when(last, F.col(ts))).alias("_last_ts"),
+                 F.max(F.when(last, F.col(value))).alias("_last_v"))
             .select(*keys, "_day",
                     F.lag("_last_ts").over(across).alias("_dp_ts"),
                     F.lag("_last_v").over(across).alias("_dp_v"),

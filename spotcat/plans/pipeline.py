@@ -201,5 +201,10 @@ class PricePipeline:
 
     @cached_property
     def observations(self) -> DataFrame:
-        """Distinct price points of the unified catalog."""
-        return observations(self.catalog)
+        """Distinct price points of the unified catalog.
+
+        The catalog's left join keeps every raw spot row and only adds spec
+        columns, so its distinct (provider, az, type, product, time, price)
+        rows are those of the raw spot table: no join or wide DISTINCT needed.
+        """
+        return observations(self.raw_spot)
