@@ -150,6 +150,12 @@ def time_weighted_spot_price(obs: DataFrame, end: datetime = DEFAULT_END) -> Dat
                       (F.col("weighted").cast("double") / F.col("covered")).alias("twap"))
 
 
+def _hour_floor(ts: Column) -> Column:
+    """The whole hour at or before a zone-less timestamp (stays TIMESTAMP_NTZ)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
 def hourly_spot_grid(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
     """Every series on an hourly grid from its first record to ``end``, last price carried forward.
 
@@ -157,10 +163,10 @@ def hourly_spot_grid(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
     grid hour comes from exactly one record and no join is needed.
     """
     iv = _holding_intervals(obs, end)
-    first_hour = F.date_trunc("hour", F.col("time_stamp"))
+    first_hour = _hour_floor(F.col("time_stamp"))
     first_hour = F.when(first_hour == F.col("time_stamp"), first_hour).otherwise(
         F.timestamp_add("HOUR", F.lit(1), first_hour))
-    last_hour = F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("until")))
+    last_hour = _hour_floor(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("until")))
     iv = iv.withColumn("_h0", first_hour).withColumn(
         "_n", F.timestamp_diff("HOUR", F.col("_h0"), last_hour))
     steps = iv.where(F.col("_n") >= 0).withColumn(

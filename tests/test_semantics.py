@@ -92,7 +92,9 @@ def test_time_weighted_price_matches_brute_force(spark):
 def test_hourly_grid_matches_brute_force(spark):
     rows = _random_obs(n=40)
     end = T0 + dt.timedelta(days=7)
-    got = Counter(tuple(r) for r in series.hourly_spot_grid(_obs(spark, rows), end).collect())
+    grid = series.hourly_spot_grid(_obs(spark, rows), end)
+    assert grid.schema["hour"].dataType.typeName() == "timestamp_ntz"
+    got = Counter(tuple(r) for r in grid.collect())
     want = Counter()
     for key, recs in _records(rows).items():
         first = recs[0][0]
