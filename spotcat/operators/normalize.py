@@ -191,3 +191,17 @@ def migrate_legacy_spot(raw: DataFrame) -> DataFrame:
         "az", "instance_type", "prod_desc", F.col("spot_price").cast(PRICE).alias("spot_price"),
         ts.alias("time_stamp"), "provider",
         F.when(ts.isNull(), F.lit(BAD_TIME)).alias(REASON))
+
+
+def enforce_contract(checked: DataFrame, strict: bool = True) -> DataFrame:
+    """Valid rows of a normaliser's output; in strict mode any rejected row fails the job.
+
+    Strict mode mirrors a typed warehouse load, where one bad row aborts the
+    whole load: the error names the first reason met. Otherwise rejected rows
+    are simply left out (and can be kept with :func:`rejected_rows`).
+    """
+    if not strict:
+        return valid_rows(checked)
+    guard = F.when(F.col(REASON).isNotNull(),
+                   F.raise_error(F.concat(F.lit("row rejected: "), F.col(REASON))))
+    return checked.where(guard.isNull()).drop(REASON)

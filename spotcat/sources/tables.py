@@ -70,3 +70,12 @@ def scan_landed_files(spark: SparkSession, prefix: str, name_glob: str = "*spot_
         reader = reader.schema(schema)
     df = reader.parquet(prefix)
     return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def read_by_position(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Read Parquet files written by another tool and bind their columns by position.
+
+    Parquet binds by name, so files whose column names differ from the table's
+    (but whose order matches) are read as they are and renamed afterwards.
+    """
+    return spark.read.parquet(path).toDF(*names)

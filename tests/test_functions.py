@@ -96,3 +96,21 @@ def test_unit_order_key_orders_time_then_id_then_provider(spark):
         "t", "id", "p", F.when(F.col("p") == 0, F.col("k0")).otherwise(F.col("k1")).alias("k"))
         .orderBy("k").collect()]
     assert ranked == sorted(rows)
+
+
+def test_strict_contract_fails_on_a_bad_row(spark):
+    import pytest
+    from spotcat.operators.normalize import enforce_contract, normalize_on_demand
+    rows = [(dt.date(2025, 1, 1), "a1.medium", "$0.0291"), (dt.date(2025, 1, 1), "a1.large", "n/a")]
+    checked = normalize_on_demand(spark.createDataFrame(
+        rows, "list_date date, InstanceType string, OnDemandPrice string"))
+    assert enforce_contract(checked, strict=False).count() == 1
+    with pytest.raises(Exception, match="row rejected: bad_number"):
+        enforce_contract(checked).collect()
+
+
+def test_read_by_position(spark, tmp_path):
+    from spotcat.sources.tables import read_by_position
+    spark.createDataFrame([("z", 1)], "zone string, n int").write.parquet(str(tmp_path / "p"))
+    df = read_by_position(spark, str(tmp_path / "p"), ["az", "count"])
+    assert df.columns == ["az", "count"] and df.first()["az"] == "z"
