@@ -193,7 +193,7 @@ def migrate_legacy_spot(raw: DataFrame) -> DataFrame:
         F.when(ts.isNull(), F.lit(BAD_TIME)).alias(REASON))
 
 
-def enforce_contract(checked: DataFrame, strict: bool = True) -> DataFrame:
+def enforce_row_rules(checked: DataFrame, strict: bool = True) -> DataFrame:
     """Valid rows of a normaliser's output; in strict mode any rejected row fails the job.
 
     Strict mode mirrors a typed warehouse load, where one bad row aborts the

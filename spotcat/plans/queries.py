@@ -261,7 +261,7 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def replay_reference_load(spark: SparkSession, folder: str) -> DataFrame:
+def replay_timestamp_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild what an append loop with a timestamp-only merge stored from the landed batches."""
     p = PricePipeline(spark, folder)
     aws = p.aws_spot_landed_with_time.select(

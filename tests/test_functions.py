@@ -98,15 +98,15 @@ def test_unit_order_key_orders_time_then_id_then_provider(spark):
     assert ranked == sorted(rows)
 
 
-def test_strict_contract_fails_on_a_bad_row(spark):
+def test_strict_row_rules_fail_on_a_bad_row(spark):
     import pytest
-    from spotcat.operators.normalize import enforce_contract, normalize_on_demand
+    from spotcat.operators.normalize import enforce_row_rules, normalize_on_demand
     rows = [(dt.date(2025, 1, 1), "a1.medium", "$0.0291"), (dt.date(2025, 1, 1), "a1.large", "n/a")]
     checked = normalize_on_demand(spark.createDataFrame(
         rows, "list_date date, InstanceType string, OnDemandPrice string"))
-    assert enforce_contract(checked, strict=False).count() == 1
+    assert enforce_row_rules(checked, strict=False).count() == 1
     with pytest.raises(Exception, match="row rejected: bad_number"):
-        enforce_contract(checked).collect()
+        enforce_row_rules(checked).collect()
 
 
 def test_read_by_position(spark, tmp_path):

@@ -38,7 +38,7 @@ QUERY_FUNCTIONS = {
     "zone_coverage": q.zone_coverage,
     "unmatched_types": q.unmatched_types,
     "batch_labels": q.batch_labels,
-    "replay_reference_load": q.replay_reference_load,
+    "replay_reference_load": q.replay_timestamp_merge_load,
     "spot_vs_list_asof": q.spot_vs_list_asof,
     "cheapest_zone_per_type": q.cheapest_zone_per_type,
     "price_per_vcpu_leaderboard": q.price_per_vcpu_leaderboard,
