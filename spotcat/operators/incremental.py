@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotcat.schemas import FULL_KEY
@@ -68,3 +68,22 @@ def latest_load(rows: DataFrame, order: str, keys: Sequence[str] = ("provider",
     keys = list(keys)
     last = rows.groupBy(*keys).agg(F.max(order).alias(order))
     return rows.join(last, [*keys, order], "left_semi")
+
+
+def stored_within_range(stored: DataFrame, incoming: DataFrame, column: str = "time_stamp"
+                        ) -> DataFrame:
+    """Stored rows whose ``column`` lies within the incoming rows' range.
+
+    A stored key outside the incoming range can never equal an incoming key, so
+    anti-joining against this subset gives the same new rows while the scan of
+    a long history skips row groups by their Parquet statistics. The range is a
+    two-value aggregate of the incoming rows.
+    """
+    lo, hi = incoming.agg(F.min(column), F.max(column)).first()
+    if lo is None:
+        return stored.limit(0)
+
+    def at(value) -> Column:
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+    return stored.where(F.col(column).between(at(lo), at(hi)))

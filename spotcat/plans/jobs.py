@@ -20,7 +20,12 @@ from pyspark.sql import types as T
 from spotcat.operators.catalog import aws_spot_catalog, azure_spot_catalog, unified_catalog
 from spotcat.operators.checks import quality_report
 from spotcat.operators.filters import filter_lookback
-from spotcat.operators.incremental import first_load_wins, latest_load, new_rows
+from spotcat.operators.incremental import (
+    first_load_wins,
+    latest_load,
+    new_rows,
+    stored_within_range,
+)
 from spotcat.operators.normalize import rejected_rows
 from spotcat.plans.pipeline import AWS_LANDED_COLUMNS, AZURE_LANDED_COLUMNS, PricePipeline
 from spotcat.schemas import (
@@ -172,12 +177,14 @@ def landed_spot(spark: SparkSession, ws: Workspace) -> DataFrame:
 def load_raw_spot_prices(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Append landed rows whose full key is not stored yet; returns the table after the load.
 
-    The anti-join reads the table as it stands before the append; re-running
-    after a stop appends nothing twice because the keys are then stored.
+    The anti-join reads the table as it stands before the append, limited to
+    the incoming time range; re-running after a stop appends nothing twice
+    because the keys are then stored.
     """
     path = ws.raw("spot_prices")
     stored = spark.read.schema(SPOT_TABLE).parquet(path)
-    fresh = new_rows(landed_spot(spark, ws), stored)
+    incoming = landed_spot(spark, ws)
+    fresh = new_rows(incoming, stored_within_range(stored, incoming))
     append_rows(fresh, path)
     return spark.read.schema(SPOT_TABLE).parquet(path)
 
