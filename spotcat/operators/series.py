@@ -212,6 +212,24 @@ def cheapest_zone_per_type(obs: DataFrame) -> DataFrame:
         "provider", "instance_type", "prod_desc", "day", "az", "avg_price", "zones")
 
 
+def region_spread(obs: DataFrame) -> DataFrame:
+    """Per type, product and day, how far the dearest zone's mean price is above the cheapest's.
+
+    ``spread`` = dearest / cheapest mean - 1, NULL when the cheapest mean is 0;
+    days priced in a single zone give 0. Two hash aggregates, no window.
+    """
+    per_zone = (obs.groupBy("provider", "instance_type", "prod_desc",
+                            F.to_date("time_stamp").alias("day"), "az")
+                .agg((F.sum("spot_price").cast("double") / F.count(F.lit(1))).alias("avg_price")))
+    agg = per_zone.groupBy("provider", "instance_type", "prod_desc", "day").agg(
+        F.count(F.lit(1)).alias("zones"), F.min("avg_price").alias("cheapest"),
+        F.max("avg_price").alias("dearest"))
+    return agg.select("provider", "instance_type", "prod_desc", "day", "zones", "cheapest",
+                      "dearest",
+                      (F.try_divide(F.col("dearest"), F.col("cheapest")) - F.lit(1.0))
+                      .alias("spread"))
+
+
 def price_per_vcpu_leaderboard(catalog: DataFrame, as_of: datetime = datetime(2026, 6, 1),
                                top: int = 10) -> DataFrame:
     """The ``top`` cheapest types per provider by recent mean Linux price per vCPU-hour."""

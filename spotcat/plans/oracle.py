@@ -365,6 +365,13 @@ def _quality_report_sql() -> str:
 
 
 _MORE = {
+    "region_spread": """
+SELECT provider, instance_type, prod_desc, day, count(*) AS zones, min(avg_price) AS cheapest,
+       max(avg_price) AS dearest, max(avg_price) / nullif(min(avg_price), 0) - 1 AS spread
+FROM (SELECT provider, instance_type, prod_desc, CAST(time_stamp AS DATE) AS day, az,
+             CAST(sum(spot_price) AS DOUBLE) / count(*) AS avg_price
+      FROM obs GROUP BY ALL)
+GROUP BY provider, instance_type, prod_desc, day""",
     "ingest_azure_specs": """
 SELECT instance_type, vpc, memory, provider, snapshot_at FROM azure_specs""",
     "list_price_changes": """

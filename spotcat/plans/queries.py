@@ -175,6 +175,11 @@ def cheapest_zone_per_type(spark: SparkSession, folder: str) -> DataFrame:
     return series.cheapest_zone_per_type(PricePipeline(spark, folder).observations)
 
 
+def region_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spread between the cheapest and dearest zone or region of each type and product."""
+    return series.region_spread(PricePipeline(spark, folder).observations)
+
+
 def price_per_vcpu_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return series.price_per_vcpu_leaderboard(PricePipeline(spark, folder).catalog)
 

@@ -74,6 +74,7 @@ QUERY_FUNCTIONS = {
     "refresh_all": q.refresh_all_job,
     "windows_premium": q.windows_premium,
     "zone_month_discount": q.zone_month_discount,
+    "region_spread": q.region_spread,
 }
 
 ORACLE = oracle_queries()
