@@ -56,12 +56,14 @@ class SourceTables:
 
 
 def scan_landed_files(spark: SparkSession, prefix: str, name_glob: str = "*spot_prices*",
-                      schema=None, recursive: bool = True) -> DataFrame:
+                      schema=None, recursive: bool = False) -> DataFrame:
     """Read the Parquet files under ``prefix`` whose file name matches ``name_glob``.
 
     Adds ``source_file``, the path each row came from, for lineage. Files are
     found by Spark's own listing, so the scan is split across tasks and never
-    enumerated on the driver by hand.
+    enumerated on the driver by hand. Partition folders (``provider=...``,
+    ``batch=...``) become columns; ``recursive=True`` instead reads files from
+    any folder depth without partition columns.
     """
     reader = spark.read.option("pathGlobFilter", name_glob)
     if recursive:

@@ -84,3 +84,23 @@ def test_stream_restart_appends_nothing_twice(spark, small):
     board_1 = _bag(stream.stream_latest_price(spark, small, ws))
     board_2 = _bag(stream.stream_latest_price(spark, small, ws))
     assert board_1 == board_2
+
+
+def test_stream_dedup_leaves_no_exact_copies(spark, small):
+    from spotcat.schemas import SPOT_COLUMNS
+    ws = Workspace.fresh(spark, "test-dedup")
+    out = stream.stream_dedup_spot(spark, small, ws)
+    rows = _bag(out)
+    assert all(n == 1 for n in rows.values())
+    valid = PricePipeline(spark, small).aws_spot_all_pulls.select(*SPOT_COLUMNS)
+    assert set(rows) == set(_bag(valid))
+
+
+def test_scanned_files_trace_rows_to_their_batch(spark, small):
+    from spotcat.plans import queries as q
+    scanned = q.scan_landed_files_job(spark, small)
+    landed = PricePipeline(spark, small).aws_spot_landed
+    assert scanned.count() == landed.count()
+    bad = scanned.where(F.col("source_file").isNull()
+                        | ~F.col("source_file").contains(F.concat(F.lit("batch="), F.col("batch"))))
+    assert bad.count() == 0
