@@ -124,35 +124,35 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 def confirmed_links(stored: DataFrame, least: float) -> DataFrame:
     """Links ``a, b`` between content hashes whose texts are at least ``least`` similar.
 
-    All members of a bucket are linked to one of them. Those that turn out too different from it
-    form the bucket again and choose another one, until none is left.
+    All members of a bucket, which share a band, are linked to one of them. Those that turn out too
+    different from it are dealt again by one more of their bands, and so on, until every member is
+    linked or alone. So a passage that many documents share costs a few rounds and no pair twice.
     """
-    rows = stored.select("content", F.posexplode("bands").alias("band", "bucket"))
-    # The member with the least disguised hash: a different one in each band of the same group.
-    disguise = F.xxhash64("band")
-    members = rows.select("bucket", "content", F.col("content").bitwiseXOR(disguise).alias("disguised"), disguise.alias("disguise")).distinct()
-    centres = members.groupBy("bucket").agg(F.min("disguised").alias("least"), F.max("disguised").alias("most")).where("least < most")
-    shared = materialize(members.join(centres.select("bucket"), "bucket"), "buckets")
-    needed = shared.select("content").distinct()
-    sets = materialize(stored.select("content", "shingles").join(needed, "content", "left_semi").dropDuplicates(["content"]), "shingles")
-    links = None
+    rows = stored.select("content", F.posexplode("bands").alias("band", "bucket")).distinct()
+    crowded = rows.groupBy("bucket").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
+    shared = materialize(rows.join(crowded.select("bucket"), "bucket"), "buckets")
+    details = stored.select("content", "bands", "shingles").join(shared.select("content").distinct(), "content", "left_semi")
+    details = materialize(details.dropDuplicates(["content"]), "shingles")
+    left = details.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
+    right = details.select(F.col("content").alias("b"), F.col("shingles").alias("y"))
     alike = F.pandas_udf(similarity, "double")
-    while not shared.isEmpty():
-        centres = shared.groupBy("bucket").agg(F.min("disguised").alias("least"))
-        tried = shared.join(centres, "bucket").where("disguised > least").withColumn("centre", F.col("least").bitwiseXOR(F.col("disguise")))
+    # The least hash after a change of bits: a different member in each band of the same group.
+    disguise = F.xxhash64("band")
+    links = stored.select(F.col("content").alias("a"), F.col("content").alias("b")).where(F.lit(False))
+    for more in range(1, BANDS + 1):
+        centres = shared.groupBy("bucket", "band").agg(F.min(F.col("content").bitwiseXOR(disguise)).alias("least"))
+        centres = centres.select("bucket", F.col("least").bitwiseXOR(disguise).alias("centre"))
+        tried = shared.join(centres, "bucket").where("content != centre")
         pairs = tried.select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
-        left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("content").alias("b"), F.col("shingles").alias("y"))
         judged = materialize(pairs.join(left, "a").join(right, "b").select("a", "b", (alike("x", "y") >= least).alias("near")), "links")
-        near = judged.where("near").select("a", "b")
-        links = near if links is None else links.union(near)
+        links = links.union(judged.where("near").select("a", "b"))
         apart = judged.where(~F.col("near")).select(F.col("a").alias("content"), F.col("b").alias("centre"))
-        shared = materialize(tried.join(apart, ["content", "centre"]).select("bucket", "content", "disguised", "disguise"), "buckets")
-    return links if links is not None else pairs_of_nothing(stored)
-
-
-def pairs_of_nothing(stored: DataFrame) -> DataFrame:
-    return stored.select(F.col("content").alias("a"), F.col("content").alias("b")).limit(0)
+        again = tried.join(apart, ["content", "centre"]).join(details.select("content", "bands"), "content")
+        finer = F.xxhash64("bucket", F.element_at("bands", ((F.col("band") + more) % BANDS + 1).cast("int")))
+        shared = materialize(again.select("content", "band", finer.alias("bucket")), "buckets")
+        if shared.isEmpty():
+            break
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
