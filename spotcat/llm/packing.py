@@ -24,10 +24,11 @@ from tokenizers import Tokenizer
 
 from spotcat.session import materialize
 
-#: Words of Latin letters with a full stop or comma at most: their split is known without the tokenizer's rules.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-#: Control characters that Python takes for white space and tokenizers do not, and the start of special tokens.
-UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
+#: Latin letters, digits and ASCII signs but the apostrophe, and how they are split: letters, single digits, signs.
+PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
+#: The start of special tokens, and control characters that Python takes for white space and tokenizers do not.
+UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
 class WordEncoder(dict):
@@ -36,7 +37,7 @@ class WordEncoder(dict):
     For tokenizers that drop white space, so that words are encoded apart from each other.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -46,26 +47,31 @@ class WordEncoder(dict):
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in shown)}
         self.apart = self.whole("Ab, né") == self.whole("Ab,") + self.whole("né")
-        self.quick = False
-        self.quick = all(self.whole(word) == self.plain(*PLAIN.fullmatch(word).groups()) for word in ("The", "Ännchen,", "été.", "worthless", "ÿß"))
+        self.quick = all(self.whole(word) == self.plain(word) for word in ("The", "Ännchen,", "été.", "a1-22", "(ÿß)!!"))
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def plain(self, letters: str, stop: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize("".join([self.letters[b] for b in letters.lower().encode()]))
-        return array("I", [token.id for token in tokens]).tobytes() + (self[stop] if stop else b"")
+    def plain(self, word: str) -> bytes:
+        """The ids of a word whose split is known, from the merges alone."""
+        parts = PARTS.findall(word.lower())
+        if parts != [word]:
+            return b"".join([self.get(part) or self.learned(part, self.plain(part)) for part in parts])
+        tokens = self.tokenizer.model.tokenize(word if word.isascii() else "".join([self.letters[b] for b in word.encode()]))
+        return array("I", [token.id for token in tokens]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def learned(self, word: str, ids: bytes) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        simple = self.quick and len(word) > 1 and PLAIN.fullmatch(word)
-        self[word] = ids = self.plain(*simple.groups()) if simple else self.whole(word)
+        self[word] = ids
         return ids
 
+    def __missing__(self, word: str) -> bytes:
+        return self.learned(word, self.plain(word) if self.quick and PLAIN.fullmatch(word) else self.whole(word))
+
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, the same as the tokenizer's own."""
-        if not self.apart or UNUSUAL.search(text):
+        if not self.apart or any(sign in text for sign in UNUSUAL):
             return self.whole(text)
         return b"".join(map(self.__getitem__, text.split()))
 
