@@ -20,6 +20,8 @@ from spotcat.llm.text import STEP, in_pieces, mixed, words
 
 #: Words are told apart by 18 bits of their hash, pairs of words by 21.
 WORDS, PAIRS = 1 << 18, 1 << 21
+#: Slots whose counts reach the driver in one row.
+SLICE = 1 << 12
 #: Weight of the word's own frequency in that of a pair, and the count added to every word.
 PRIOR, ADDED = 4.0, 0.5
 
@@ -69,12 +71,19 @@ class ModelPair:
 def learn_models(target: DataFrame, background: DataFrame) -> ModelPair:
     """Count both models over all texts (``text``) of their tables; null texts count as empty.
 
-    The driver gets one row for each used slot, two million at most.
+    The driver gets the counts packed by thousands of slots, about 20 MB however large the corpus is.
     """
     both = count_tokens(background, "background").join(count_tokens(target, "target"), "slot", "full").na.fill(0)
-    rows = both.toPandas()
+
+    def packed(rows: pd.DataFrame) -> pd.DataFrame:
+        first = int(rows["slot"].iloc[0]) // SLICE * SLICE
+        counts = np.zeros((2, SLICE), np.float32)
+        counts[0, rows["slot"] - first], counts[1, rows["slot"] - first] = rows["target"], rows["background"]
+        return pd.DataFrame({"first": [first], "counts": [counts.tobytes()]})
+
     counts = np.zeros((2, WORDS + PAIRS), np.float32)
-    counts[0, rows["slot"]], counts[1, rows["slot"]] = rows["target"], rows["background"]
+    for row in both.groupBy(F.floor(F.col("slot") / SLICE)).applyInPandas(packed, "first int, counts binary").collect():
+        counts[:, row["first"] : row["first"] + SLICE] = np.frombuffer(row["counts"], np.float32).reshape(2, SLICE)
     return ModelPair(counts[0], counts[1])
 
 
