@@ -73,6 +73,12 @@ def cover_tree(ids: np.ndarray, vectors: np.ndarray) -> Block:
     return Block(ids[arranged], vectors[arranged], top)
 
 
+def widened(block: Block, width: int) -> Block:
+    """The block with zeros behind vectors that are shorter than ``width``."""
+    missing = width - block.vectors.shape[1]
+    return cover_tree(block.ids, np.pad(block.vectors, ((0, 0), (0, missing)))) if missing else block
+
+
 def reach(a: Node, b: Node) -> float:
     """No inner product between the two nodes' vectors is higher."""
     return float(a.centre @ b.centre) + a.radius * b.norm + b.radius * a.norm + a.radius * b.radius
@@ -148,6 +154,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
         for batch in batches:
             for asked, block in zip(batch["asked"], batch["block"], strict=True):
                 query, candidates = pickle.loads(asked), pickle.loads(block)
+                width = max(query.vectors.shape[1], candidates.vectors.shape[1])
+                query, candidates = widened(query, width), widened(candidates, width)
                 rows, scores = search(query, candidates, k)
                 some = rows >= 0
                 yield pd.DataFrame({"query_id": np.repeat(query.ids, some.sum(axis=1)), "id": candidates.ids[rows[some]], "score": scores[some].astype(np.int64)})
