@@ -14,7 +14,7 @@ MAX_TEXT_BYTES = 100
 CURRENCY_MARKS = "$€£¥₣₹"
 
 # A price is plain digits, optionally a point and one to six decimals.
-PRICE_TEXT_PATTERN = r"^[0-9]+(\.[0-9]{1,6})?$"
+PRICE_TEXT_PATTERN = r"^[0-9]+(\.[0-9]{1,6})?\z"
 
 
 def fits_text_limit(col: Column, limit: int = MAX_TEXT_BYTES) -> Column:

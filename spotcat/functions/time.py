@@ -15,7 +15,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # ISO-8601 instant: date 'T' time, optional fraction, then 'Z' or an offset +HH:MM / -HH:MM.
 ISO_INSTANT_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
-    r"(Z|([+-])([0-9]{2}):([0-9]{2}))$"
+    r"(Z|([+-])([0-9]{2}):([0-9]{2}))\z"
 )
 
 

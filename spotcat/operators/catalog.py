@@ -18,31 +18,21 @@ from spotcat.schemas import (
 BROADCAST_MAX_ROWS = 500_000
 
 
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
-
-
-def bounded_rows(dim: DataFrame) -> int:
-    """Row count of a dimension plan, measured once per session and plan.
-
-    The count is keyed by the plan's semantic hash, so repeated queries over
-    the same dimension tables measure them once.
-    """
-    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = dim.count()
-    return _ROW_COUNTS[key]
+def within_rows(dim: DataFrame, most: int) -> bool:
+    """Whether a dimension has at most ``most`` rows as it stands now; counts no further than that."""
+    return dim.limit(most + 1).count() <= most
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str,
                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only when it is small.
 
-    The dimension's row count is measured first. Within the bound it is
+    The dimension's rows are counted each time, as tables grow within a session. Within the bound it is
     broadcast, so the fact side is never shuffled and a hot key (one instance
     type holding a large share of rows) costs nothing extra. Beyond it the join
     falls back to a shuffle join, where adaptive execution splits skewed keys.
     """
-    if bounded_rows(dim) <= max_broadcast_rows:
+    if within_rows(dim, max_broadcast_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, list(on), how)
 

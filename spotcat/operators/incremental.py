@@ -11,7 +11,8 @@ from spotcat.schemas import FULL_KEY
 
 
 def keep_latest_batch(rows: DataFrame, label: str = "batch", unit: str = "pull_id",
-                      order: Sequence[str] = ("fetched_at", "pull_id")) -> DataFrame:
+                      order: Sequence[str] = ("fetched_at", "pull_id"),
+                      among: DataFrame | None = None) -> DataFrame:
     """Under each label keep only the rows of the latest unit having that label.
 
     This is what landing units one after another with per-label overwrite leaves
@@ -19,11 +20,14 @@ def keep_latest_batch(rows: DataFrame, label: str = "batch", unit: str = "pull_i
     aggregation before the shuffle) joined back by label and unit. The
     aggregate has one row per label; adaptive execution measures it at run
     time and broadcasts it when small, else keeps a shuffle join.
+
+    ``among`` names all landed rows when ``rows`` are only the valid ones: a
+    unit replaces earlier ones under its label even if none of its rows is valid.
     """
     first, *rest = order
     # Hash-aggregate the big input down to one row per (label, unit) first; the
     # struct ordering (which needs a sort-based aggregate) then runs on that small result.
-    per_unit = rows.groupBy(label, unit, *[c for c in rest if c != unit]).agg(
+    per_unit = (rows if among is None else among).groupBy(label, unit, *[c for c in rest if c != unit]).agg(
         F.max(first).alias(first))
     latest = (per_unit.groupBy(label)
               .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_latest"))

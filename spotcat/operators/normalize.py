@@ -175,7 +175,7 @@ def normalize_azure_specs(sizes: DataFrame, location: str = "homewest") -> DataF
         utc_wall_clock(F.col("fetched_at")).alias("snapshot_at"), reason.alias(REASON))
 
 
-LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def migrate_legacy_spot(raw: DataFrame) -> DataFrame:

@@ -159,10 +159,10 @@ def _hour_floor(ts: Column) -> Column:
 def hourly_spot_grid(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
     """Every series on an hourly grid from its first record to ``end``, last price carried forward.
 
-    Each record emits the whole hours inside its holding interval, so every
+    ``end`` itself is outside the grid, also when later records exist. Each record emits the whole hours inside its holding interval, so every
     grid hour comes from exactly one record and no join is needed.
     """
-    iv = _holding_intervals(obs, end)
+    iv = _holding_intervals(obs, end).withColumn("until", F.least("until", ntz(end)))
     first_hour = _hour_floor(F.col("time_stamp"))
     first_hour = F.when(first_hour == F.col("time_stamp"), first_hour).otherwise(
         F.timestamp_add("HOUR", F.lit(1), first_hour))

@@ -31,7 +31,7 @@ def spec_history_scd2(specs: DataFrame) -> DataFrame:
     per_snap = (rows.groupBy("instance_type", "snapshot_at")
                 .agg(F.array_sort(F.collect_set(F.struct(*SPEC_ATTRIBUTES))).alias("tuples"))
                 .withColumn("_sig", F.to_json("tuples"))
-                .join(F.broadcast(idx), ["snapshot_at"]))
+                .join(idx, ["snapshot_at"]))
     w = Window.partitionBy("instance_type").orderBy("_idx")
     starts = (F.lag("_idx").over(w).isNull() | (F.lag("_idx").over(w) != F.col("_idx") - 1)
               | (F.lag("_sig").over(w) != F.col("_sig")))
@@ -55,7 +55,7 @@ def spec_changes(specs: DataFrame) -> DataFrame:
     per_snap = (rows.groupBy("provider", "instance_type", "snapshot_at")
                 .agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*SPEC_ATTRIBUTES)).alias("s"))
                 .where(F.col("_n") == 1)
-                .join(F.broadcast(idx.select("provider", "snapshot_at", "_idx")),
+                .join(idx.select("provider", "snapshot_at", "_idx"),
                       ["provider", "snapshot_at"]))
     a = per_snap.select("provider", "instance_type", F.col("_idx"),
                         F.col("snapshot_at").alias("from_snapshot"), F.col("s").alias("a"))

@@ -86,11 +86,15 @@ class Workspace:
         return f"{self.root}/warehouse/catalog"
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if none was ever committed there.
+
+    A write that was stopped leaves a folder without part files, which is no
+    table; a committed table has at least one file, even without rows.
+    """
     try:
         df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
+        return df if df.inputFiles() else None
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -193,7 +197,7 @@ def _load_first_wins(spark: SparkSession, incoming: DataFrame, order: str, path:
                      schema: T.StructType, columns: Sequence[str]) -> DataFrame:
     """Append rows of types not stored yet, taken from each type's earliest load."""
     winners = first_load_wins(incoming, order).select(*columns)
-    stored = _exists(spark, path, schema)
+    stored = existing(spark, path, schema)
     if stored is not None:
         winners = new_rows(winners, stored, ["provider", "instance_type"])
     append_rows(winners, path)
@@ -303,7 +307,7 @@ def refresh_all(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
     p = PricePipeline(spark, folder)
     ingest_aws(p, ws)
     ingest_azure(p, ws)
-    if _exists(spark, ws.raw("spot_prices"), SPOT_TABLE) is None:
+    if existing(spark, ws.raw("spot_prices"), SPOT_TABLE) is None:
         migrate_warehouse_raw(p, ws)
     load_raw_tables(spark, ws)
     build_models(spark, ws)
@@ -314,6 +318,6 @@ def refresh_all(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
 def latest_spec_snapshot(spark: SparkSession, p: PricePipeline, ws: Workspace) -> DataFrame:
     """Replace the raw spec table with each type's rows from its latest valid snapshot."""
     latest = latest_load(p.spec_snapshots, "snapshot_at").select(*SPEC_COLUMNS, "snapshot_at")
-    latest.write.mode("overwrite").parquet(ws.raw("specs_latest"))
-    return spark.read.schema(AWS_SPECS_LANDED).parquet(ws.raw("specs_latest"))
+    latest.write.mode("overwrite").parquet(ws.raw("specs"))
+    return spark.read.schema(AWS_SPECS_LANDED).parquet(ws.raw("specs"))
 

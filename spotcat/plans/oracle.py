@@ -45,7 +45,7 @@ aws_valid AS (
 aws_landed AS (
   SELECT v.* FROM aws_valid v
   JOIN (SELECT batch, arg_max(pull_id, (fetched_at, pull_id)) AS pull_id
-        FROM aws_valid GROUP BY batch) l USING (batch, pull_id)
+        FROM aws_checked GROUP BY batch) l USING (batch, pull_id)
 ),
 pages AS (
   SELECT * FROM azure_price_pages QUALIFY row_number() OVER (PARTITION BY page_id) = 1

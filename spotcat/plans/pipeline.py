@@ -35,7 +35,6 @@ from spotcat.operators.normalize import (
     valid_rows,
 )
 from spotcat.schemas import ON_DEMAND_COLUMNS, SPEC_COLUMNS, SPOT_COLUMNS
-from spotcat.session import materialize
 from spotcat.sources.tables import SourceTables
 
 AWS_LANDED_COLUMNS = [*SPOT_COLUMNS, "batch", "pull_id"]
@@ -45,9 +44,8 @@ AZURE_LANDED_COLUMNS = [*SPOT_COLUMNS, "fetch_id", "batch"]
 class PricePipeline:
     """All derived tables of one folder of landed source tables.
 
-    Tables that several branches of a plan read (normalised AWS records, the
-    raw spot table, the unified catalog) are written once to the session's
-    shared folder when first used, as a deployment would store them.
+    Nothing is stored: each report reads the columns of the source tables that
+    it needs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, location: str = "homewest",
@@ -61,8 +59,8 @@ class PricePipeline:
     # -- ingest -----------------------------------------------------------------------------
     @cached_property
     def aws_spot_checked(self) -> DataFrame:
-        """Every AWS history record normalised, with its reject reason (stored once)."""
-        return materialize(normalize_aws_spot(self.src.aws_spot_history), "aws_spot_checked")
+        """Every AWS history record normalised, with its reject reason."""
+        return normalize_aws_spot(self.src.aws_spot_history)
 
     @cached_property
     def aws_spot_all_pulls(self) -> DataFrame:
@@ -71,8 +69,12 @@ class PricePipeline:
 
     @cached_property
     def aws_spot_landed_with_time(self) -> DataFrame:
-        """Valid AWS rows left in the landing area (the latest pull under each label)."""
-        return keep_latest_batch(self.aws_spot_all_pulls)
+        """Valid AWS rows left in the landing area (the latest pull under each label).
+
+        The latest pulls come from a scan of the label columns alone.
+        """
+        labels = self.aws_spot_checked.select("batch", "pull_id", "fetched_at")
+        return keep_latest_batch(self.aws_spot_all_pulls, among=labels)
 
     @cached_property
     def aws_spot_landed(self) -> DataFrame:

@@ -73,7 +73,7 @@ def discount_size_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def spot_vs_list_asof(spark: SparkSession, folder: str) -> DataFrame:
     p = PricePipeline(spark, folder)
-    aws_rows = p.catalog.where(F.col("provider") == "AWS")
+    aws_rows = p.observations.where(F.col("provider") == "AWS")
     return insights.spot_vs_list_asof(aws_rows, p.on_demand)
 
 
@@ -103,12 +103,12 @@ def zone_month_discount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- filters -------------------------------------------------------------------------------------
-def filter_lookback_query(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_lookback(PricePipeline(spark, folder).aws_spot_landed)
+def filter_lookback_query(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return filter_lookback(PricePipeline(spark, folder).aws_spot_landed, **parameters)
 
 
-def filter_aws_offers_query(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_aws_offers(PricePipeline(spark, folder).aws_spot_landed)
+def filter_aws_offers_query(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return filter_aws_offers(PricePipeline(spark, folder).aws_spot_landed, **parameters)
 
 
 # -- incremental ---------------------------------------------------------------------------------
@@ -155,20 +155,20 @@ def daily_spot_summary(spark: SparkSession, folder: str) -> DataFrame:
     return series.daily_spot_summary(PricePipeline(spark, folder).observations)
 
 
-def time_weighted_spot_price(spark: SparkSession, folder: str) -> DataFrame:
-    return series.time_weighted_spot_price(PricePipeline(spark, folder).observations)
+def time_weighted_spot_price(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return series.time_weighted_spot_price(PricePipeline(spark, folder).observations, **parameters)
 
 
-def hourly_spot_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return series.hourly_spot_grid(PricePipeline(spark, folder).observations)
+def hourly_spot_grid(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return series.hourly_spot_grid(PricePipeline(spark, folder).observations, **parameters)
 
 
-def latest_spot_price(spark: SparkSession, folder: str) -> DataFrame:
-    return series.latest_spot_price(PricePipeline(spark, folder).observations)
+def latest_spot_price(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return series.latest_spot_price(PricePipeline(spark, folder).observations, **parameters)
 
 
-def stale_series(spark: SparkSession, folder: str) -> DataFrame:
-    return series.stale_series(PricePipeline(spark, folder).observations)
+def stale_series(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return series.stale_series(PricePipeline(spark, folder).observations, **parameters)
 
 
 def cheapest_zone_per_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,8 +180,8 @@ def region_spread(spark: SparkSession, folder: str) -> DataFrame:
     return series.region_spread(PricePipeline(spark, folder).observations)
 
 
-def price_per_vcpu_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return series.price_per_vcpu_leaderboard(PricePipeline(spark, folder).catalog)
+def price_per_vcpu_leaderboard(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return series.price_per_vcpu_leaderboard(PricePipeline(spark, folder).catalog, **parameters)
 
 
 def spot_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,9 +232,9 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_arrivals_report(PricePipeline(spark, folder).src.aws_spot_history)
 
 
-def reconcile_warehouse_raw(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_warehouse_raw(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     p = PricePipeline(spark, folder)
-    return audits.reconcile(p.legacy_spot, p.incoming_spot)
+    return audits.reconcile(p.legacy_spot, p.incoming_spot, **parameters)
 
 
 def conflicting_price_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,32 +279,37 @@ def replay_timestamp_merge_load(spark: SparkSession, folder: str) -> DataFrame:
 # -- jobs that write -----------------------------------------------------------------------------
 
 
-def _job(spark: SparkSession, folder: str, name: str):
-    return PricePipeline(spark, folder), Workspace.fresh(spark, name)
+def _job(spark: SparkSession, folder: str, name: str, root: str | None = None, **choice):
+    """The pipeline and workspace of a job: a lasting deployment's if ``root`` names its folder.
 
+    ``choice`` limits the Azure tables to a ``location``, ``regions`` and ``skus``.
+    """
+    workspace = Workspace(root) if root else Workspace.fresh(spark, name)
+    return PricePipeline(spark, folder, **choice), workspace
 
-def ingest_aws_spot_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "ingest_aws_spot")
+
+def ingest_aws_spot_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "ingest_aws_spot", **deployment)
     return jobs.ingest_aws_spot(p, ws)
 
 
-def ingest_aws_specs_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "ingest_aws_specs")
+def ingest_aws_specs_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "ingest_aws_specs", **deployment)
     return jobs.ingest_aws_specs(p, ws)
 
 
-def ingest_on_demand_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "ingest_on_demand")
+def ingest_on_demand_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "ingest_on_demand", **deployment)
     return jobs.ingest_on_demand(p, ws)
 
 
-def ingest_azure_spot_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "ingest_azure_spot")
+def ingest_azure_spot_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "ingest_azure_spot", **deployment)
     return jobs.ingest_azure_spot(p, ws)
 
 
-def ingest_azure_specs_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "ingest_azure_specs")
+def ingest_azure_specs_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "ingest_azure_specs", **deployment)
     return jobs.ingest_azure_specs(p, ws)
 
 
@@ -313,13 +318,13 @@ def ingest_aws_job(spark: SparkSession, folder: str, zones=None, as_of=None) ->
     return jobs.ingest_aws(p, ws, zones, as_of)
 
 
-def ingest_azure_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "ingest_azure")
+def ingest_azure_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "ingest_azure", **deployment)
     return jobs.ingest_azure(p, ws)
 
 
-def migrate_warehouse_raw_job(spark: SparkSession, folder: str) -> DataFrame:
-    p, ws = _job(spark, folder, "migrate_warehouse_raw")
+def migrate_warehouse_raw_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    p, ws = _job(spark, folder, "migrate_warehouse_raw", **deployment)
     return jobs.migrate_warehouse_raw(p, ws)
 
 
@@ -381,8 +386,9 @@ def publish_catalog_version_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_catalog_version(spark, ws, report)
 
 
-def refresh_all_job(spark: SparkSession, folder: str) -> DataFrame:
-    ws = Workspace.fresh(spark, "refresh_all")
+def refresh_all_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The whole refresh; with ``root``, over the stored tables of that deployment."""
+    ws = Workspace(root) if root else Workspace.fresh(spark, "refresh_all")
     return jobs.refresh_all(spark, folder, ws)
 
 
@@ -391,9 +397,9 @@ def latest_spec_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.latest_spec_snapshot(spark, p, ws)
 
 
-def scan_landed_files_job(spark: SparkSession, folder: str, name_glob: str = "part-*.parquet"
+def scan_landed_files_job(spark: SparkSession, folder: str, name_glob: str = "*spot_prices*"
                           ) -> DataFrame:
-    """Land AWS spot pulls, then list and read the landed files by name with their source path."""
+    """Land AWS spot pulls, then read the batches whose name matches, with each row's file."""
     p, ws = _job(spark, folder, "scan_landed_files")
     jobs.ingest_aws_spot(p, ws)
     return scan_landed_files(spark, ws.landing("aws_spot"), name_glob)

@@ -8,18 +8,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def runs_locally(master: str) -> bool:
+    """Whether driver and executors are one process, as in ``local[4]``."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting points at storage every executor can reach, and
     jobs write their tables and checkpoints under it. Only when the session
-    has none (a local run) is a fresh temporary folder created and set.
+    has none (a local run) is a fresh temporary folder created and set; on a
+    cluster its absence is an error, since executors would each write to a disk
+    of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not runs_locally(sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="spotcat-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

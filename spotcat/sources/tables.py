@@ -56,21 +56,17 @@ class SourceTables:
 
 
 def scan_landed_files(spark: SparkSession, prefix: str, name_glob: str = "*spot_prices*",
-                      schema=None, recursive: bool = False) -> DataFrame:
-    """Read the Parquet files under ``prefix`` whose file name matches ``name_glob``.
-
-    Adds ``source_file``, the path each row came from, for lineage. Files are
-    found by Spark's own listing, so the scan is split across tasks and never
-    enumerated on the driver by hand. Partition folders (``provider=...``,
-    ``batch=...``) become columns; ``recursive=True`` instead reads files from
-    any folder depth without partition columns.
+                      schema=None) -> DataFrame:
+    """Read the landed batches under ``prefix`` whose name matches ``name_glob``.
+
+    A batch is a folder ``provider=<provider>/batch=<name>``; both become
+    columns. Adds ``source_file``, the path each row came from, for lineage.
+    Spark lists the folders, and only matching ones are read.
     """
-    reader = spark.read.option("pathGlobFilter", name_glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+    reader = spark.read.option("basePath", prefix)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(prefix)
+    df = reader.parquet(f"{prefix}/provider=*/batch={name_glob}")
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
