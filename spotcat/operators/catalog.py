@@ -73,14 +73,15 @@ def observations(catalog: DataFrame) -> DataFrame:
     return catalog.select(*OBSERVATION_COLUMNS).distinct()
 
 
-def unified_catalog_from_raw(raw_spot: DataFrame, raw_specs: DataFrame) -> DataFrame:
+def unified_catalog_from_raw(raw_spot: DataFrame, raw_specs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """The unified catalog straight from the raw tables of both providers.
 
     Joining every raw spot row to the distinct (type, vCPU, memory) specs of
     its provider and removing duplicates after projecting gives the same rows
     as staging each side, joining per provider and unioning: copies on either
-    side only produce rows the final DISTINCT merges.
+    side only produce rows the final DISTINCT merges. ``more`` names further spot
+    columns to keep.
     """
     specs = raw_specs.select("instance_type", "provider", "vpc", "memory").distinct()
     joined = dimension_join(raw_spot, specs, ["instance_type", "provider"], "left")
-    return joined.select(*CATALOG_COLUMNS).distinct()
+    return joined.select(*CATALOG_COLUMNS, *more).distinct()

@@ -91,3 +91,16 @@ def stored_within_range(stored: DataFrame, incoming: DataFrame, column: str = "t
         return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
     return stored.where(F.col(column).between(at(lo), at(hi)))
+
+
+def replace_stored_keys(stored: DataFrame, reloaded: DataFrame, keys: Sequence[str] = FULL_KEY) -> DataFrame:
+    """Stored rows without those whose key was reloaded, and all reloaded rows, copies included."""
+    return new_rows(stored, reloaded, keys).unionByName(reloaded.select(*stored.columns))
+
+
+def split_contradictions(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows alone under their key, and those whose key has several different rows."""
+    once = rows.distinct()
+    several = once.groupBy(*keys).count().where("count > 1").select(*keys)
+    return (once.join(several, list(keys), "left_anti").select(*rows.columns),
+            once.join(several, list(keys), "left_semi").select(*rows.columns))

@@ -165,11 +165,13 @@ def normalize_on_demand(listing: DataFrame) -> DataFrame:
                          reason.alias(REASON))
 
 
-def normalize_azure_specs(sizes: DataFrame, location: str = "homewest") -> DataFrame:
-    """VM sizes of one location to spec rows; disk fields are dropped."""
+def normalize_azure_specs(sizes: DataFrame, location: str | None = "homewest") -> DataFrame:
+    """VM sizes of one location (None: of all) to spec rows; disk fields are dropped."""
     name = F.col("name")
     reason = reject_reason([name, F.col("numberOfCores"), F.col("memoryInMB")], [name])
-    return sizes.where(F.col("location") == location).select(
+    if location is not None:
+        sizes = sizes.where(F.col("location") == location)
+    return sizes.select(
         name.alias("instance_type"), F.col("numberOfCores").alias("vpc"),
         F.col("memoryInMB").alias("memory"), F.lit("Azure").alias("provider"),
         utc_wall_clock(F.col("fetched_at")).alias("snapshot_at"), reason.alias(REASON))

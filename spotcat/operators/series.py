@@ -156,20 +156,24 @@ def _hour_floor(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def hourly_spot_grid(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
-    """Every series on an hourly grid from its first record to ``end``, last price carried forward.
+def held_hours(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
+    """Records before ``end`` with the whole hours at which their price is in force.
 
-    ``end`` itself is outside the grid, also when later records exist. Each record emits the whole hours inside its holding interval, so every
-    grid hour comes from exactly one record and no join is needed.
+    These are ``_h0`` and the ``_n`` hours after it. Every hour of a series from its first record
+    to ``end`` (left out itself) belongs to exactly one record.
     """
     iv = _holding_intervals(obs, end).withColumn("until", F.least("until", ntz(end)))
     first_hour = _hour_floor(F.col("time_stamp"))
     first_hour = F.when(first_hour == F.col("time_stamp"), first_hour).otherwise(
         F.timestamp_add("HOUR", F.lit(1), first_hour))
     last_hour = _hour_floor(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("until")))
-    iv = iv.withColumn("_h0", first_hour).withColumn(
-        "_n", F.timestamp_diff("HOUR", F.col("_h0"), last_hour))
-    steps = iv.where(F.col("_n") >= 0).withColumn(
+    return iv.withColumn("_h0", first_hour).withColumn(
+        "_n", F.timestamp_diff("HOUR", F.col("_h0"), last_hour)).where(F.col("_n") >= 0)
+
+
+def hourly_spot_grid(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
+    """Every series on an hourly grid from its first record to ``end``, last price carried forward."""
+    steps = held_hours(obs, end).withColumn(
         "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n"))))
     hour = F.timestamp_add("HOUR", F.col("_k"), F.col("_h0"))
     return steps.select(*SERIES, hour.alias("hour"), "spot_price",

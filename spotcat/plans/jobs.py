@@ -17,18 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotcat.operators.catalog import aws_spot_catalog, azure_spot_catalog, unified_catalog
+from spotcat.functions import utc_wall_clock
+from spotcat.operators.catalog import (
+    aws_spot_catalog,
+    azure_spot_catalog,
+    dimension_join,
+    unified_catalog,
+    unified_catalog_from_raw,
+)
 from spotcat.operators.checks import quality_report
-from spotcat.operators.filters import filter_lookback
+from spotcat.operators.filters import filter_lookback, matches_name
 from spotcat.operators.incremental import (
     first_load_wins,
     latest_load,
     new_rows,
+    replace_stored_keys,
+    split_contradictions,
     stored_within_range,
 )
-from spotcat.operators.normalize import rejected_rows
+from spotcat.operators.normalize import (
+    REASON,
+    normalize_aws_specs,
+    normalize_aws_spot,
+    normalize_azure_specs,
+    normalize_azure_spot,
+    normalize_on_demand,
+    rejected_rows,
+    spot_items,
+    valid_rows,
+)
 from spotcat.plans.pipeline import AWS_LANDED_COLUMNS, AZURE_LANDED_COLUMNS, PricePipeline
 from spotcat.schemas import (
+    FULL_KEY,
     ON_DEMAND_COLUMNS,
     ON_DEMAND_TABLE,
     PRICE,
@@ -37,8 +57,9 @@ from spotcat.schemas import (
     SPOT_COLUMNS,
     SPOT_TABLE,
 )
-from spotcat.session import new_run_dir
+from spotcat.session import materialize, new_run_dir
 from spotcat.sources.landing import land_batches, land_snapshot, read_landed
+from spotcat.sources.responses import ARRAYS, exact_price, judged_responses
 from spotcat.sources.warehouse import append_rows, latest_published, publish_version
 
 AWS_LANDED_SCHEMA = T.StructType([*SPOT_TABLE.fields, T.StructField("pull_id", T.LongType()),
@@ -321,3 +342,69 @@ def latest_spec_snapshot(spark: SparkSession, p: PricePipeline, ws: Workspace) -
     latest.write.mode("overwrite").parquet(ws.raw("specs"))
     return spark.read.schema(AWS_SPECS_LANDED).parquet(ws.raw("specs"))
 
+
+def reload_price_batches(p: PricePipeline, ws: Workspace, pattern: str = "*spot_prices*") -> DataFrame:
+    """Put the landed batches whose name matches over the stored spot rows of equal key.
+
+    The corrected table becomes current in one step. A run that stopped leaves the earlier table, and
+    reloading the same batches again gives the same one.
+    """
+    versions = f"{ws.root}/warehouse/reloaded"
+    current = latest_published(p.spark, versions)
+    stored = p.legacy_spot.select(*SPOT_COLUMNS) if current is None else p.spark.read.schema(SPOT_TABLE).parquet(current)
+    landed = p.aws_spot_landed.select(*SPOT_COLUMNS, "batch").unionByName(p.azure_spot_landed.select(*SPOT_COLUMNS, "batch"))
+    reloaded = landed.where(matches_name(F.col("batch"), pattern)).drop("batch")
+    publish_version(p.spark, replace_stored_keys(stored, reloaded), versions, lambda _path: True)
+    return p.spark.read.schema(SPOT_TABLE).parquet(latest_published(p.spark, versions))
+
+
+def publish_clean_catalog(p: PricePipeline, ws: Workspace) -> DataFrame:
+    """Publish the catalog built from the raw rows that don't contradict each other.
+
+    Rows set aside are those of a spot key with several prices, and of a type with several specs or list
+    prices. They are stored under the quarantine with their reason.
+    """
+    tables = {
+        "spot_prices": (p.raw_spot, SPOT_COLUMNS, FULL_KEY, "several_prices"),
+        "specs": (p.raw_specs, SPEC_COLUMNS, ["provider", "instance_type"], "several_specs"),
+        "on_demand": (p.raw_on_demand, ON_DEMAND_COLUMNS, ["provider", "instance_type"], "several_list_prices"),
+    }
+    for name, (rows, columns, keys, reason) in tables.items():
+        once = materialize(rows.select(*columns).distinct(), name)
+        kept, aside = split_contradictions(once, keys)
+        kept.write.mode("overwrite").parquet(ws.raw(name))
+        aside.withColumn(REASON, F.lit(reason)).write.mode("overwrite").parquet(ws.quarantine(f"contradictions/{name}"))
+    build_models(p.spark, ws)
+    return publish_catalog_version(p.spark, ws, run_quality_checks(p.spark, ws))
+
+
+def catalog_from_responses(responses: DataFrame, ws: Workspace) -> DataFrame:
+    """Land what the providers' API responses hold and build a price catalog with specs and list prices.
+
+    Unusable responses and invalid entries are kept under the quarantine with their reason.
+    """
+    spark = responses.sparkSession
+    judged = materialize(judged_responses(responses), "responses")
+    judged.where("reason is not null").drop(*ARRAYS).write.mode("overwrite").parquet(ws.quarantine("responses"))
+
+    def entries(source: str) -> DataFrame:
+        return judged.where(F.col(source).isNotNull()).select("request_id", "fetched_at", "target", F.inline(source))
+
+    def landed(checked: DataFrame, name: str) -> DataFrame:
+        _quarantine(checked, ws.quarantine(f"responses_{name}"))
+        land_snapshot(valid_rows(checked), ws.landing(f"responses_{name}"))
+        return spark.read.schema(checked.drop(REASON).schema).parquet(ws.landing(f"responses_{name}"))
+
+    at = F.col("fetched_at")
+    history = entries("aws_spot_prices").withColumns({"window_start": at, "window_end": at, "pull_id": F.col("request_id")})
+    items = spot_items(entries("azure_prices")).withColumns({
+        "retailPrice": exact_price(F.col("retailPrice")), "fetch_id": F.col("request_id"), "sku": F.col("armSkuName"), "region": F.col("armRegionName")})
+    spot = landed(normalize_aws_spot(history), "aws_spot").select(*SPOT_COLUMNS).unionByName(
+        landed(normalize_azure_spot(items), "azure_spot").select(*SPOT_COLUMNS))
+    aws_specs = landed(normalize_aws_specs(entries("aws_instance_types").withColumn("snapshot_at", at)), "aws_specs")
+    sizes = entries("azure_vm_sizes").withColumnRenamed("target", "location")
+    azure_specs = landed(normalize_azure_specs(sizes, None), "azure_specs")
+    listed = landed(normalize_on_demand(entries("aws_on_demand").withColumn("list_date", F.to_date(utc_wall_clock(at)))), "on_demand")
+    size = ["provider", "instance_type", "vpc", "memory"]
+    priced = dimension_join(spot.distinct(), listed.select(*ON_DEMAND_COLUMNS).distinct(), ["provider", "instance_type"], "left")
+    return unified_catalog_from_raw(priced, aws_specs.select(*size).unionByName(azure_specs.select(*size)), ["on_demand_price"])

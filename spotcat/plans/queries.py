@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcat.functions import unit_order_key
-from spotcat.operators import audits, insights, series, sketches, specs
+from spotcat.operators import audits, insights, planning, series, sketches, specs
 from spotcat.operators.checks import check_not_null, check_unique, check_unique_key
 from spotcat.operators.filters import filter_aws_offers, filter_lookback
 from spotcat.operators.incremental import new_rows
@@ -21,6 +21,7 @@ from spotcat.plans import jobs
 from spotcat.plans.jobs import Workspace
 from spotcat.plans.pipeline import PricePipeline
 from spotcat.schemas import SPOT_COLUMNS
+from spotcat.sources.responses import API_RESPONSES
 from spotcat.sources.tables import scan_landed_files
 
 
@@ -196,6 +197,34 @@ def spot_above_list_periods(spark: SparkSession, folder: str) -> DataFrame:
     return series.spot_above_list_periods(_svod(PricePipeline(spark, folder)))
 
 
+# -- planning ------------------------------------------------------------------------------------
+def spot_price_seasonality(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """Mean price in force per type by day of week and hour of day."""
+    return planning.spot_price_seasonality(PricePipeline(spark, folder).observations, **parameters)
+
+
+def cheapest_offer_for_need(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """The cheapest Linux offers of each provider and day that meet each machine need."""
+    p = PricePipeline(spark, folder)
+    return planning.cheapest_offer_for_need(p.observations, p.raw_specs, **parameters)
+
+
+def zone_price_correlation(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """How closely an AWS type's prices move together in two zones."""
+    return planning.zone_price_correlation(PricePipeline(spark, folder).observations, **parameters)
+
+
+def provider_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spot price index per provider over series priced in both months compared."""
+    return planning.provider_price_index(PricePipeline(spark, folder).observations)
+
+
+def max_price_backtest(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """Running time and interruptions of AWS instances under maximum prices."""
+    p = PricePipeline(spark, folder)
+    return planning.max_price_backtest(p.observations, p.raw_on_demand, **parameters)
+
+
 # -- sketches ------------------------------------------------------------------------------------
 def approx_spot_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_spot_quantiles(PricePipeline(spark, folder).observations)
@@ -403,3 +432,22 @@ def scan_landed_files_job(spark: SparkSession, folder: str, name_glob: str = "*s
     p, ws = _job(spark, folder, "scan_landed_files")
     jobs.ingest_aws_spot(p, ws)
     return scan_landed_files(spark, ws.landing("aws_spot"), name_glob)
+
+
+def reload_price_batches_job(spark: SparkSession, folder: str, pattern: str = "*spot_prices*", **deployment) -> DataFrame:
+    """Reload landed batches by name over the stored spot rows."""
+    p, ws = _job(spark, folder, "reload_price_batches", **deployment)
+    return jobs.reload_price_batches(p, ws, pattern)
+
+
+def publish_clean_catalog_job(spark: SparkSession, folder: str, **deployment) -> DataFrame:
+    """Publish the catalog of all rows that don't contradict each other."""
+    p, ws = _job(spark, folder, "publish_clean_catalog", **deployment)
+    return jobs.publish_clean_catalog(p, ws)
+
+
+def catalog_from_responses_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """A price catalog from the raw API responses of a folder."""
+    ws = Workspace(root) if root else Workspace.fresh(spark, "catalog_from_responses")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{folder.rstrip('/')}/api_responses.parquet")
+    return jobs.catalog_from_responses(responses, ws)
