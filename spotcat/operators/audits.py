@@ -124,10 +124,10 @@ def unmatched_types(raw_spot: DataFrame, raw_specs: DataFrame, raw_on_demand: Da
 
 def azure_page_chain_check(pages: DataFrame) -> DataFrame:
     """Requests whose landed pages are not a complete 0..n-1 chain ending in an empty link."""
-    pg = distinct_pages(pages, ["page_id", "fetch_id", "fetched_at", "page_no", "NextPageLink",
-                                "Items"])
-    pg = pg.select("fetch_id", "fetched_at", "page_no", F.size("Items").alias("_items"),
-                   (F.col("NextPageLink").isNull() | (F.col("NextPageLink") == "")).alias("_empty"))
+    # Reduced to what is counted first, so that no item or link is compared to find page copies.
+    pg = distinct_pages(pages.select(
+        "page_id", "fetch_id", "fetched_at", "page_no", F.size("Items").alias("_items"),
+        (F.col("NextPageLink").isNull() | (F.col("NextPageLink") == "")).alias("_empty")))
     agg = pg.groupBy("fetch_id").agg(
         F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("pages"),
         F.sum("_items").alias("items"), F.max("page_no").alias("max_page_no"),
@@ -157,9 +157,9 @@ def batch_labels(history: DataFrame, pages: DataFrame) -> DataFrame:
            .select(F.lit("AWS").alias("provider"), F.col("pull_id").alias("batch_id"),
                    aws_batch_label(F.col("_zone"), F.col("_ws"), F.col("_we")).alias("batch"),
                    "fetched_at", F.col("rows").cast("bigint")))
-    pg = distinct_pages(pages, ["page_id", "fetch_id", "sku", "region", "fetched_at", "Items"])
+    pg = distinct_pages(pages.select("page_id", "fetch_id", "sku", "region", "fetched_at", F.size("Items").alias("_items")))
     per_request = pg.groupBy("fetch_id", "sku", "region").agg(
-        F.min("fetched_at").alias("fetched_at"), F.sum(F.size("Items")).alias("rows"))
+        F.min("fetched_at").alias("fetched_at"), F.sum("_items").alias("rows"))
     requests = per_request.groupBy("fetch_id").agg(
         F.min("fetched_at").alias("fetched_at"), F.sum("rows").alias("rows"))
     names = (_smallest_text(per_request, "fetch_id", "sku", "_sku")
