@@ -60,7 +60,7 @@ from spotcat.schemas import (
 from spotcat.session import materialize, new_run_dir
 from spotcat.sources.landing import land_batches, land_snapshot, read_landed
 from spotcat.sources.responses import ARRAYS, exact_price, judged_responses
-from spotcat.sources.warehouse import append_rows, latest_published, publish_version
+from spotcat.sources.warehouse import append_rows, latest_published, make_current, publish_version
 
 AWS_LANDED_SCHEMA = T.StructType([*SPOT_TABLE.fields, T.StructField("pull_id", T.LongType()),
                                   T.StructField("batch", T.StringType())])
@@ -253,7 +253,10 @@ def load_raw_tables(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 # -- build, check, publish -----------------------------------------------------------------------
 def build_models(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
-    """Write staging tables and provider catalogs; return every model read back from storage."""
+    """Write staging tables and provider catalogs; return every model read back from storage.
+
+    The unified catalog is written once, as a new version that may be published later.
+    """
     raw_spot = spark.read.schema(SPOT_TABLE).parquet(ws.raw("spot_prices"))
     raw_specs = spark.read.schema(SPEC_TABLE).parquet(ws.raw("specs"))
     raw_list = spark.read.schema(ON_DEMAND_TABLE).parquet(ws.raw("on_demand"))
@@ -278,18 +281,23 @@ def build_models(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
         df.write.mode("overwrite").parquet(ws.model(name))
         models[name] = spark.read.schema(df.schema).parquet(ws.model(name))
     unified = unified_catalog(models["prod_aws_spot_catalog"], models["prod_azure_spot_catalog"])
-    unified.write.mode("overwrite").parquet(ws.model("prod_spot_price_catalog"))
-    models["prod_spot_price_catalog"] = spark.read.schema(CATALOG_SCHEMA).parquet(
-        ws.model("prod_spot_price_catalog"))
+    publish_version(unified, ws.model("prod_spot_price_catalog"))
+    models["prod_spot_price_catalog"] = built_catalog(spark, ws)
     return models
 
 
+def built_catalog(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The unified catalog of the latest build, published or not."""
+    return spark.read.schema(CATALOG_SCHEMA).parquet(latest_published(spark, ws.model("prod_spot_price_catalog")))
+
+
 def run_quality_checks(spark: SparkSession, ws: Workspace) -> DataFrame:
     """The check report over the written staging tables and catalogs."""
     models = {name: spark.read.parquet(ws.model(name)) for name in (
         "staging_aws_spot_prices", "staging_azure_spot_prices", "staging_aws_spec_info",
         "staging_azure_spec_info", "staging_aws_on_demand_prices", "prod_aws_spot_catalog",
-        "prod_azure_spot_catalog", "prod_spot_price_catalog")}
+        "prod_azure_spot_catalog")}
+    models["prod_spot_price_catalog"] = built_catalog(spark, ws)
     report = quality_report(models)
     report.write.mode("overwrite").parquet(ws.model("_check_report"))
     return spark.read.parquet(ws.model("_check_report"))
@@ -304,14 +312,13 @@ def published_catalog(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def publish_catalog_version(spark: SparkSession, ws: Workspace, report: DataFrame) -> DataFrame:
-    """Publish the built catalog as a new version if no error-level check failed.
+    """Make the version just built and checked the published one if no error-level check failed.
 
     Otherwise the current version stays and the rejected build remains in its
     own version folder for inspection. Returns the catalog readers now see.
     """
-    built = spark.read.schema(CATALOG_SCHEMA).parquet(ws.model("prod_spot_price_catalog"))
-    blocked = report.where(F.col("should_error")).limit(1).count() > 0
-    publish_version(spark, built, ws.catalog_root, lambda _path: not blocked)
+    if report.where("should_error").isEmpty():
+        make_current(spark, latest_published(spark, ws.model("prod_spot_price_catalog")), ws.catalog_root)
     return published_catalog(spark, ws)
 
 
@@ -320,7 +327,7 @@ def build_price_catalog(spark: SparkSession, ws: Workspace) -> DataFrame:
     build_models(spark, ws)
     report = run_quality_checks(spark, ws)
     publish_catalog_version(spark, ws, report)
-    return spark.read.schema(CATALOG_SCHEMA).parquet(ws.model("prod_spot_price_catalog"))
+    return built_catalog(spark, ws)
 
 
 def refresh_all(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
@@ -354,8 +361,7 @@ def reload_price_batches(p: PricePipeline, ws: Workspace, pattern: str = "*spot_
     stored = p.legacy_spot.select(*SPOT_COLUMNS) if current is None else p.spark.read.schema(SPOT_TABLE).parquet(current)
     landed = p.aws_spot_landed.select(*SPOT_COLUMNS, "batch").unionByName(p.azure_spot_landed.select(*SPOT_COLUMNS, "batch"))
     reloaded = landed.where(matches_name(F.col("batch"), pattern)).drop("batch")
-    publish_version(p.spark, replace_stored_keys(stored, reloaded), versions, lambda _path: True)
-    return p.spark.read.schema(SPOT_TABLE).parquet(latest_published(p.spark, versions))
+    return p.spark.read.schema(SPOT_TABLE).parquet(publish_version(replace_stored_keys(stored, reloaded), versions))
 
 
 def publish_clean_catalog(p: PricePipeline, ws: Workspace) -> DataFrame:

@@ -5,6 +5,7 @@ from spotcat.sources.landing import land_batches, land_snapshot, read_landed
 from spotcat.sources.warehouse import (
     append_rows,
     latest_published,
+    make_current,
     publish_version,
     write_table,
     read_table,
@@ -21,7 +22,7 @@ from spotcat.sources.payloads import (
 
 __all__ = [
     "SourceTables", "read_source", "scan_landed_files", "land_batches", "land_snapshot",
-    "read_landed", "append_rows", "latest_published", "publish_version", "write_table",
+    "read_landed", "append_rows", "latest_published", "make_current", "publish_version", "write_table",
     "read_table", "export_jdbc", "parse_payload", "read_aws_instance_type_payloads",
     "read_aws_spot_payloads", "read_azure_price_payloads", "read_azure_vm_size_payloads",
     "read_on_demand_json",

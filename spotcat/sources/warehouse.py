@@ -52,21 +52,22 @@ def latest_published(spark: SparkSession, root: str) -> str | None:
     return rows[0]["version_path"] if rows else None
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str, approve) -> tuple[str, bool]:
-    """Write ``df`` as a new version under ``root`` and make it current if ``approve(path)``.
-
-    ``approve`` receives the written version's path and returns True when it may
-    be published (for example when no error-level check fails). A rejected
-    version stays in its folder for inspection. Returns the version path and
-    whether it was published.
-    """
+def store_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root``, which no reader sees yet; returns its path."""
     version = f"{root}/v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
-    if not approve(version):
-        return version, False
-    log = f"{root}/_publish_log"
-    seq = int(datetime.now(timezone.utc).timestamp() * 1_000_000)
-    entry = spark.createDataFrame(
-        [(seq, version, datetime.now(timezone.utc))], PUBLISH_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(log)
-    return version, True
+    return version
+
+
+def make_current(spark: SparkSession, version: str, root: str) -> None:
+    """Make a stored version, wherever it is, the one that readers of ``root`` see."""
+    now = datetime.now(timezone.utc)
+    entry = spark.createDataFrame([(int(now.timestamp() * 1_000_000), version, now)], PUBLISH_LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/_publish_log")
+
+
+def publish_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root`` and make it current; returns its path."""
+    version = store_version(df, root)
+    make_current(df.sparkSession, version, root)
+    return version

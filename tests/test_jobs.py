@@ -58,7 +58,7 @@ def test_publish_keeps_previous_version_when_errors(spark, small):
     report = jobs.run_quality_checks(spark, ws)
     passing = report.withColumn("should_error", F.lit(False))
     published = jobs.publish_catalog_version(spark, ws, passing)
-    built = spark.read.parquet(ws.model("prod_spot_price_catalog"))
+    built = jobs.built_catalog(spark, ws)
     assert _bag(published) == _bag(built)
     failing = report.withColumn("should_error", F.lit(True))
     assert _bag(jobs.publish_catalog_version(spark, ws, failing)) == _bag(built)
