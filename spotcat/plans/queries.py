@@ -21,7 +21,7 @@ from spotcat.plans import jobs
 from spotcat.plans.jobs import Workspace
 from spotcat.plans.pipeline import PricePipeline
 from spotcat.schemas import SPOT_COLUMNS
-from spotcat.sources.responses import API_RESPONSES
+from spotcat.sources.responses import API_RESPONSES, read_response_files
 from spotcat.sources.tables import scan_landed_files
 
 
@@ -451,3 +451,9 @@ def catalog_from_responses_job(spark: SparkSession, folder: str, root: str | Non
     ws = Workspace(root) if root else Workspace.fresh(spark, "catalog_from_responses")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{folder.rstrip('/')}/api_responses.parquet")
     return jobs.catalog_from_responses(responses, ws)
+
+
+def catalog_from_response_files(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """The same catalog from response texts landed as files, as ``read_response_files`` lays them out."""
+    ws = Workspace(root) if root else Workspace.fresh(spark, "catalog_from_response_files")
+    return jobs.catalog_from_responses(read_response_files(spark, landing), ws)

@@ -11,7 +11,7 @@ from spotcat.operators.incremental import replace_stored_keys, split_contradicti
 from spotcat.plans import jobs, queries
 from spotcat.plans.jobs import Workspace
 from spotcat.schemas import SPOT_TABLE
-from spotcat.sources.responses import API_RESPONSES
+from spotcat.sources.responses import API_RESPONSES, read_response_files
 
 NOW = dt.datetime(2026, 7, 3, 12)
 
@@ -49,6 +49,33 @@ def test_catalog_from_responses(spark, tmp_path):
     assert spark.read.parquet(ws.quarantine("responses_azure_spot")).count() == 2
 
 
+def test_response_files_give_the_catalog_of_a_response_table(spark, tmp_path):
+    # Responses made up for the test; one spans lines and one target looks like a number.
+    aws = json.dumps({"SpotPriceHistory": [{"AvailabilityZone": "z", "InstanceType": "t", "ProductDescription": "Linux", "SpotPrice": "0.1", "Timestamp": "2026-07-01T00:00:00Z"}]}, indent=1)
+    bodies = [("aws_spot_prices", "007", 1, aws), ("aws_on_demand", "all", 1, '[{"InstanceType": "t", "OnDemandPrice": "$0.2"}]'),
+              ("azure_prices", "r1", 1, f'{{"Items": [{azure("0.3")}]}}'), ("azure_prices", "r1", 2, f'{{"Items": [{azure("0.4", armSkuName="s2")}]}}')]
+    for source, target, page, body in bodies:
+        folder = tmp_path / "landed" / f"source={source}" / f"target={target}" / "fetched_at=20260703T120000Z"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"page-{page}.json").write_text(body)
+    files = read_response_files(spark, str(tmp_path / "landed"))
+    at = spark.sql("select timestamp'2026-07-03 12:00:00Z' as at").first()["at"]
+    assert sorted(map(tuple, files.select("source", "target", "page_no", "body", "fetched_at").collect())) == sorted((*row, at) for row in bodies)
+    assert files.select("request_id").distinct().count() == 3
+    rows = [(i, i, source, target, at, page, 200, body) for i, (source, target, page, body) in enumerate(bodies)]
+    table = jobs.catalog_from_responses(spark.createDataFrame(rows, API_RESPONSES), Workspace(str(tmp_path / "table")))
+    found = queries.catalog_from_response_files(spark, str(tmp_path / "landed"), str(tmp_path / "files"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, table.collect()))
+    assert found.count() == 3
+
+
+def test_a_stopped_first_write_is_no_table(spark, tmp_path):
+    (tmp_path / "spot" / "_temporary" / "0").mkdir(parents=True)
+    assert jobs.existing(spark, str(tmp_path / "spot"), SPOT_TABLE) is None
+    spark.createDataFrame([], SPOT_TABLE).write.mode("overwrite").parquet(str(tmp_path / "spot"))
+    assert jobs.existing(spark, str(tmp_path / "spot"), SPOT_TABLE).count() == 0
+
+
 @pytest.mark.parametrize(("pattern", "fits"), [("*spot_prices*", [True, False, False]), ("", [False, False, False]), ("a.b*", [False, True, False]), ("*", [True] * 3), ("A*", [False, False, True])])
 def test_name_patterns(spark, pattern, fits):
     names = spark.createDataFrame([(0, "x_spot_prices"), (1, "a.b\n[c]"), (2, "Axb")], "i int, name string")
