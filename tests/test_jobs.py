@@ -1,7 +1,9 @@
 """Jobs that write: landing replaces by label, loads are idempotent, publishing is gated."""
 
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from spotcat.plans import jobs
@@ -76,6 +78,29 @@ def test_publish_without_previous_version_returns_nothing_on_error(spark, small)
     assert jobs.publish_catalog_version(spark, ws, report).count() == 0
 
 
+class Stopped(Exception):
+    """Raised in place of a step, as if the run were stopped there."""
+
+
+def test_stopped_refresh_gives_the_same_raw_tables(spark, small, tmp_path, monkeypatch):
+    def run_until(step, ws, before=lambda: None):
+        def stop(*_args):
+            before()
+            raise Stopped
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(jobs, step, stop)
+            jobs.refresh_all(spark, small, ws)
+
+    whole, stopped = Workspace(str(tmp_path / "whole")), Workspace(str(tmp_path / "stopped"))
+    run_until("build_models", whole)
+    # Half-way through the first write of the raw table, between two loads, then on to the build.
+    run_until("migrate_warehouse_raw", stopped, lambda: Path(stopped.raw("spot_prices"), "_temporary").mkdir(parents=True))
+    run_until("load_raw_specs", stopped)
+    run_until("build_models", stopped)
+    for name in ("spot_prices", "specs", "on_demand"):
+        assert _bag(spark.read.parquet(stopped.raw(name))) == _bag(spark.read.parquet(whole.raw(name)))
+
+
 def test_stream_restart_appends_nothing_twice(spark, small):
     ws = Workspace.fresh(spark, "test-stream")
     first = _bag(stream.stream_ingest_spot(spark, small, ws))
