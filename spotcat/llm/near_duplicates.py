@@ -6,9 +6,10 @@ darts is thrown, ordered by rank. A document takes the darts up to a rank
 that depends on its length alone, so that their number is about the same for
 every document, and keeps the earliest dart for each coordinate of its
 signature. Two signatures agree in a coordinate with the probability of the
-weighted Jaccard similarity. Documents that agree in a whole band are linked
-to one of the band's members, each link is confirmed on the full shingle sets,
-and the confirmed links' connected components are the groups.
+weighted Jaccard similarity. Documents that agree in a whole band are compared
+with few of the band's members, those still apart by an exact join on their
+rare shingles. Each link is confirmed on the full shingle sets, and the
+confirmed links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from spotcat.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Slots in which shingles are counted to tell rare ones, and sets that are compared as one block.
+SLOTS, BLOCK = 1 << 20, 256
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,38 +124,114 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([of(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
+def rare_shingles(open_sets: DataFrame, least: float) -> DataFrame:
+    """``content, component, size, place, token``: the rarest shingles of each set, of which two similar sets share one.
+
+    All sets are ordered alike, so of two that are ``least`` similar the first shingle in common is
+    among the first ``1 - least`` of both. The counts behind the order only keep common shingles out.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for packed in batch["shingles"]:
+                np.add.at(total, np.frombuffer(packed, np.uint32) % SLOTS, 1)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    counts = open_sets.select("shingles").mapInPandas(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    shared = open_sets.sparkSession.sparkContext.broadcast(frequency)
+
+    @F.pandas_udf("array<long>")
+    def first(sets: pd.Series) -> pd.Series:
+        found = []
+        for packed in sets:
+            tokens = np.frombuffer(packed, np.uint32)
+            order = np.lexsort((tokens, shared.value[tokens % SLOTS]))
+            found.append(tokens[order[: len(tokens) - int(np.ceil(least * len(tokens) - 1e-9)) + 1]].astype(np.int64))
+        return pd.Series(found)
+
+    size = (F.length("shingles") / 4).cast("int").alias("size")
+    return open_sets.select("content", "component", size, F.posexplode(first("shingles")).alias("place", "token"))
+
+
+def candidate_pairs(tokens: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a rare shingle and could be ``least`` similar.
+
+    The sets with a common shingle are dealt into blocks, and each pair of blocks is a key of its own.
+    """
+    groups = tokens.groupBy("token").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
+    dealt = tokens.join(groups.where("low < high").select("token", "blocks"), "token").withColumn("block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+    dealt = materialize(dealt, "tokens")
+
+    def side(name: str, own: str, other: str, blocks: Column) -> DataFrame:
+        values = [F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "place")]
+        return dealt.select("token", F.col("content").alias(name), *values, F.col("block").alias(own), F.explode(blocks).alias(other))
+
+    left = side("a", "row", "column", F.sequence("block", F.col("blocks") - 1))
+    right = side("b", "column", "row", F.sequence(F.lit(0), "block"))
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    possible = most * (1 + least) >= least * (F.col("size_a") + F.col("size_b")) - 1e-6
+    met = left.join(right, ["token", "row", "column"]).where((F.col("component_a") != F.col("component_b")) & possible & ((F.col("row") < F.col("column")) | (F.col("a") < F.col("b"))))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def confirmed_links(stored: DataFrame, least: float) -> DataFrame:
-    """Links ``a, b`` between content hashes whose texts are at least ``least`` similar.
+    """Links ``a, b`` that connect all content hashes whose texts share a band and are ``least`` similar.
 
-    All members of a bucket, which share a band, are linked to one of them. Those that turn out too
-    different from it are dealt again by one more of their bands, and so on, until every member is
-    linked or alone. So a passage that many documents share costs a few rounds and no pair twice.
+    The members of a bucket, which share a band, are compared with one of them, and those too different
+    from it with the best linked of its near ones: often the original of many copies. What is left is
+    dealt again while that finds links. Buckets that still hold several components are settled by an
+    exact join of all their members, linked ones too, so that no link depends on who was compared first.
     """
     rows = stored.select("content", F.posexplode("bands").alias("band", "bucket")).distinct()
     crowded = rows.groupBy("bucket").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
     shared = materialize(rows.join(crowded.select("bucket"), "bucket"), "buckets")
-    details = stored.select("content", "bands", "shingles").join(shared.select("content").distinct(), "content", "left_semi")
+    details = stored.select("content", "shingles").join(shared.select("content").distinct(), "content", "left_semi")
     details = materialize(details.dropDuplicates(["content"]), "shingles")
     left = details.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
     right = details.select(F.col("content").alias("b"), F.col("shingles").alias("y"))
     alike = F.pandas_udf(similarity, "double")
+
+    def judged(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", (alike("x", "y") >= least).alias("near")), "links")
+
+    def compared(members: DataFrame, centres: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members with ``near``, whether each is near its bucket's centre; and the judged pairs."""
+        tried = members.join(centres, "bucket").where("content != centre")
+        pairs = judged(tried.select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct())
+        return tried.join(pairs.select(F.col("a").alias("content"), F.col("b").alias("centre"), "near"), ["content", "centre"]), pairs
+
     # The least hash after a change of bits: a different member in each band of the same group.
     disguise = F.xxhash64("band")
     links = stored.select(F.col("content").alias("a"), F.col("content").alias("b")).where(F.lit(False))
-    for more in range(1, BANDS + 1):
-        centres = shared.groupBy("bucket", "band").agg(F.min(F.col("content").bitwiseXOR(disguise)).alias("least"))
-        centres = centres.select("bucket", F.col("least").bitwiseXOR(disguise).alias("centre"))
-        tried = shared.join(centres, "bucket").where("content != centre")
-        pairs = tried.select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
-        judged = materialize(pairs.join(left, "a").join(right, "b").select("a", "b", (alike("x", "y") >= least).alias("near")), "links")
-        links = links.union(judged.where("near").select("a", "b"))
-        apart = judged.where(~F.col("near")).select(F.col("a").alias("content"), F.col("b").alias("centre"))
-        again = tried.join(apart, ["content", "centre"]).join(details.select("content", "bands"), "content")
-        finer = F.xxhash64("bucket", F.element_at("bands", ((F.col("band") + more) % BANDS + 1).cast("int")))
-        shared = materialize(again.select("content", "band", finer.alias("bucket")), "buckets")
-        if shared.isEmpty():
+    apart = shared
+    while True:
+        centres = apart.groupBy("bucket", "band").agg(F.min(F.col("content").bitwiseXOR(disguise)).alias("least"))
+        first, pairs = compared(apart, centres.select("bucket", F.col("least").bitwiseXOR(disguise).alias("centre")))
+        first = materialize(first.select("content", "band", "bucket", "near"), "buckets")
+        links = links.union(pairs.where("near").select("a", "b"))
+        degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").agg(F.count("*").alias("degree"))
+        hubs = first.where("near").join(degrees, "content").groupBy("bucket").agg(F.max(F.struct("degree", "content"))["content"].alias("centre"))
+        rest = first.where("not near").select("content", "band", "bucket")
+        second, more = compared(rest, hubs)
+        links = links.union(more.where("near").select("a", "b"))
+        apart = materialize(rest.join(second.where("near").select("content", "bucket"), ["content", "bucket"], "left_anti").select("content", "band", "bucket"), "buckets")
+        found = pairs.union(more).agg(F.count("*").alias("all"), F.count_if("near").alias("near")).first()
+        if found["near"] * 10 <= found["all"] or apart.isEmpty():
             break
-    return links
+    known = connected_components(links)
+    component = F.coalesce("component", "content").alias("component")
+    members = shared.join(known.withColumnRenamed("node", "content"), "content", "left").select("bucket", "content", component)
+    unsettled = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("n > 2 and low < high")
+    waiting = materialize(members.join(unsettled.select("bucket"), "bucket").select("content", "component").distinct(), "unsettled")
+    links = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    if waiting.isEmpty():
+        return links
+    late = judged(candidate_pairs(rare_shingles(details.join(waiting, "content"), least), least))
+    return links.union(late.where("near").select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:

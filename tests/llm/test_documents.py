@@ -108,6 +108,26 @@ def test_groups_hold_copies_and_near_copies_alone(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_separately_edited_copies_stay_with_their_original(spark):
+    draw = random.Random(4)
+    texts = []
+    for _ in range(2):
+        original = draw.choices(VOCABULARY, k=400)
+        texts.append(" ".join(original))
+        for _ in range(300):
+            copy = list(original)
+            for at in draw.sample(range(400), 7):
+                copy[at] = draw.choice(VOCABULARY)
+            texts.append(" ".join(copy))
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [np.unique(shingles([text])[0]) for text in texts]
+    for row in groups:
+        start = row["doc_id"] // 301 * 301
+        shared = len(np.intersect1d(sets[row["doc_id"]], sets[start], assume_unique=True))
+        if shared >= 0.8 * (len(sets[row["doc_id"]]) + len(sets[start]) - shared):
+            assert row["group_id"] == start
+
+
 def test_fingerprints_tell_equal_and_edited_texts(spark):
     old = "\n".join(f"Paragraph {i} says this and that. And more." for i in range(40))
     new = old.replace("Paragraph 7 says", "Paragraph 7 said")
