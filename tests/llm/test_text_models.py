@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spotcat.llm import queries
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
 from spotcat.llm.language_model import cross_entropy_difference, learn_models
@@ -129,3 +130,11 @@ def test_target_like_texts_score_higher(spark, docs):
     assert min(r["m"]["score"] for r in found if r["lang"] == "de") > max(r["m"]["score"] for r in found if r["lang"] == "en")
     empty = docs.where("text is null or text = ''").select(cross_entropy_difference(docs, "text", models).alias("m")).collect()
     assert {tuple(r["m"]) for r in empty} == {(0, 0.0, 0.0, 0.0)}
+
+
+def test_all_good_documents_are_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "SAMPLE", 10)
+    spark.range(200).select(F.col("id").alias("doc_id"), F.expr("concat('word', id, ' tail')").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(200).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.documents_like_good_ones(spark, str(tmp_path)).collect()
+    assert len(found) == 200 and max(abs(r["score"]) for r in found) < 1e-9
