@@ -1,9 +1,13 @@
 """Selection of documents by the cross-entropy difference of two language models.
 
 One model is counted on target texts, the other on the whole corpus. Both are
-word bigram models with the same smoothing over one hashed vocabulary, so
-their losses can be compared token by token. A document whose words the
-target model expects better than the background model scores above zero.
+word bigram models with the same smoothing over one vocabulary, so their
+losses can be compared token by token. A document whose words the target model
+expects better than the background model scores above zero.
+
+The counts are exact and stay a distributed table, which grows with the
+corpus. Only the losses of common pairs of words are sent to every task; those
+of all other pairs are joined to the documents that hold them.
 """
 
 from __future__ import annotations
@@ -16,94 +20,123 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotcat.llm.text import STEP, in_pieces, mixed, words
+from spotcat.llm.text import in_pieces, words
+from spotcat.session import materialize
 
-#: Words are told apart by 18 bits of their hash, pairs of words by 21.
-WORDS, PAIRS = 1 << 18, 1 << 21
-#: Slots whose counts reach the driver in one row.
-SLICE = 1 << 12
 #: Weight of the word's own frequency in that of a pair, and the count added to every word.
 PRIOR, ADDED = 4.0, 0.5
+#: A pair is common if it is more than one in so many words of the corpus; so there are fewer than that.
+COMMON = 1 << 20
+#: Different pairs that a task holds before it passes their counts on.
+HELD = 1 << 20
 
 
 def tokens(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word of the parts: its place in the vocabulary, that of the pair with the word before, and its part."""
+    """Hashes of each word of the parts and of the word before (0 at the start), and the word's part."""
     hashes, places = words(parts)
-    before = np.append(np.uint64(0), hashes[:-1]) if len(hashes) else hashes
-    before = np.where(np.append(-1, places[:-1]) == places, before, np.uint64(0)) if len(hashes) else hashes
-    return (hashes % np.uint64(WORDS)).astype(np.int64), (mixed(before * STEP + hashes) % np.uint64(PAIRS)).astype(np.int64), places
+    before = np.zeros_like(hashes)
+    inside = np.flatnonzero(places[1:] == places[:-1]) + 1
+    before[inside] = hashes[inside - 1]
+    return before.view(np.int64), hashes.view(np.int64), places
 
 
-def count_tokens(texts: DataFrame, name: str) -> DataFrame:
-    """Counts ``slot, <name>`` of all words and, behind them, pairs in a column ``text``, summed over the tasks."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Exact counts ``before, word, target, background`` of all pairs in ``text``; ``target`` marks target texts."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(WORDS + PAIRS, np.int64)
-        for batch in batches:
-            for _, parts in in_pieces(batch["text"]):
-                single, pair, _ = tokens(parts)
-                total[:WORDS] += np.bincount(single, minlength=WORDS)
-                np.add.at(total, pair + WORDS, 1)
-        slots = np.flatnonzero(total)
-        for some in np.array_split(slots, -(-len(slots) // 100_000) or 1):
-            yield pd.DataFrame({"slot": some, "n": total[some]})
+        held: list[tuple[np.ndarray, ...]] = []
 
-    return texts.select("text").mapInPandas(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias(name))
+        def merged() -> tuple[np.ndarray, ...]:
+            before, word, target, background = (np.concatenate(x) for x in zip(*held, strict=True))
+            _, first, place = np.unique(word ^ before << 1, return_index=True, return_inverse=True)
+            return before[first], word[first], np.bincount(place, target).astype(np.int64), np.bincount(place, background).astype(np.int64)
+
+        for batch in batches:
+            marked = batch["target"].to_numpy(np.int64)
+            for rows, parts in in_pieces(batch["text"]):
+                before, word, places = tokens(parts)
+                held.append((before, word, marked[rows][places], np.ones(len(word), np.int64)))
+                if len(held) >= 16:
+                    held = [merged()]
+                    if len(held[0][0]) > HELD:
+                        yield pd.DataFrame(dict(zip(names, held[0], strict=True)))
+                        held = []
+        if held:
+            yield pd.DataFrame(dict(zip(names, merged(), strict=True)))
+
+    names = ["before", "word", "target", "background"]
+    partial = texts.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInPandas(counted, "before long, word long, target long, background long")
+    return partial.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Counts of words and pairs in the target texts and in the background."""
-
-    target: np.ndarray
-    background: np.ndarray
+    """Losses of pairs of words in both models: of common pairs in order of their hash, and a table of the others."""
 
-    @staticmethod
-    def losses(counts: np.ndarray, single: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The loss of each word, in nats, given the word before (-1 at the start of a text)."""
-        alone = counts[:WORDS]
-        own = (alone[single] + ADDED) / (alone.sum(dtype=float) + ADDED * WORDS)
-        context = np.where(before >= 0, alone[before], 0)
-        joint = np.where(before >= 0, counts[WORDS:][pair], 0)
-        return -np.log((joint + PRIOR * own) / (np.maximum(context, joint) + PRIOR))
+    pairs: np.ndarray
+    losses: np.ndarray
+    others: DataFrame
 
 
-def learn_models(target: DataFrame, background: DataFrame) -> ModelPair:
-    """Count both models over all texts (``text``) of their tables; null texts count as empty.
+def learn_models(texts: DataFrame, common: int = COMMON) -> ModelPair:
+    """Count the background model on all texts (``text``), the target model on those with a true ``target``.
 
-    The driver gets the counts packed by thousands of slots, about 20 MB however large the corpus is.
+    Null texts count as empty. The driver gets the losses of fewer than ``common`` pairs.
     """
-    both = count_tokens(background, "background").join(count_tokens(target, "target"), "slot", "full").na.fill(0)
-
-    def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        first = int(rows["slot"].iloc[0]) // SLICE * SLICE
-        counts = np.zeros((2, SLICE), np.float32)
-        counts[0, rows["slot"] - first], counts[1, rows["slot"] - first] = rows["target"], rows["background"]
-        return pd.DataFrame({"first": [first], "counts": [counts.tobytes()]})
-
-    counts = np.zeros((2, WORDS + PAIRS), np.float32)
-    for row in both.groupBy(F.floor(F.col("slot") / SLICE)).applyInPandas(packed, "first int, counts binary").collect():
-        counts[:, row["first"] : row["first"] + SLICE] = np.frombuffer(row["counts"], np.float32).reshape(2, SLICE)
-    return ModelPair(counts[0], counts[1])
-
-
-def cross_entropy_difference(docs: DataFrame, text: str, models: ModelPair) -> Column:
-    """``struct<words, target_loss, background_loss, score>`` of each whole text.
-
-    Losses are means over the words; the score is the background's less the target's. Texts without
-    words have zeros.
+    counts = materialize(count_pairs(texts), "pairs")
+    single = materialize(counts.groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "words")
+    total = single.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "background")]).first()
+    own = single.select("word", F.col("target").alias("own_target"), F.col("background").alias("own_background"))
+    context = single.select(F.col("word").alias("before"), F.col("target").alias("context_target"), F.col("background").alias("context_background"))
+
+    def loss(model: str) -> Column:
+        """In nats, given the word before; at the start of a text, the word's own frequency alone counts."""
+        share = (F.col(f"own_{model}") + ADDED) / (total[model] + ADDED * total["words"])
+        joint = F.when(F.col("before") != 0, F.col(model)).otherwise(0)
+        return -F.log((joint + PRIOR * share) / (F.greatest(F.coalesce(f"context_{model}", F.lit(0)), joint) + PRIOR))
+
+    pair = F.col("word").bitwiseXOR(F.shiftleft("before", 1)).alias("pair")
+    known = counts.join(own, "word").join(context, "before", "left")
+    often = (F.col("background") > total["background"] / common).alias("often")
+    stored = materialize(known.select(pair, often, loss("target").alias("target"), loss("background").alias("background")), "losses")
+    found = stored.where("often").select("pair", "target", "background").toArrow()
+    pairs = found["pair"].to_numpy()
+    order = np.argsort(pairs)
+    return ModelPair(pairs[order], np.stack([found[c].to_numpy()[order] for c in ("target", "background")]), stored.where("not often").drop("often"))
+
+
+def cross_entropy_difference(docs: DataFrame, text: str, models: ModelPair, name: str = "found") -> DataFrame:
+    """``docs`` without their text, with a column ``name``: ``struct<words, target_loss, background_loss, score>``.
+
+    The texts have to be among those that the models were learned from. Losses are means over the words
+    of the whole text; the score is the background's less the target's. Texts without words have zeros.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast((models.pairs, models.losses))
 
-    def scored(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("words long, target double, background double, others array<long>")
+    def summed(texts: pd.Series) -> pd.DataFrame:
+        pairs, losses = shared.value
         total = np.zeros((3, len(texts)))
+        others: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
         for rows, parts in in_pieces(texts):
-            single, pair, places = tokens(parts)
-            before = np.where(np.append(-1, places[:-1]) == places, np.append(-1, single[:-1]), -1) if len(single) else single
-            np.add.at(total[0], rows, np.bincount(places, minlength=len(parts)))
-            for i, counts in ((1, shared.value.target), (2, shared.value.background)):
-                np.add.at(total[i], rows, np.bincount(places, ModelPair.losses(counts, single, pair, before), len(parts)))
-        losses = total[1:] / np.maximum(total[0], 1)
-        return pd.DataFrame({"words": total[0].astype(np.int64), "target_loss": losses[0], "background_loss": losses[1], "score": losses[1] - losses[0]})
-
-    return F.pandas_udf(scored, "words long, target_loss double, background_loss double, score double").asNondeterministic()(F.col(text))
+            before, word, places = tokens(parts)
+            pair, row = word ^ before << 1, rows[places]
+            at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+            often = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
+            total[0] += np.bincount(row, minlength=len(texts))
+            for i in (0, 1):
+                total[i + 1] += np.bincount(row[often], losses[i][at[often]], len(texts))
+            ends = np.searchsorted(places[~often], np.arange(1, len(parts)))
+            for i, part in zip(rows, np.split(pair[~often], ends), strict=True):
+                others[i].append(part)
+        return pd.DataFrame({"words": total[0].astype(np.int64), "target": total[1], "background": total[2], "others": [np.concatenate(x) for x in others]})
+
+    kept = [c for c in docs.columns if c != text]
+    numbered = docs.select(*kept, F.monotonically_increasing_id().alias("__row"), summed.asNondeterministic()(F.col(text)).alias("__sums"))
+    stored = materialize(numbered, "sums")
+    met = stored.select("__row", F.explode("__sums.others").alias("pair")).join(models.others, "pair")
+    late = met.groupBy("__row").agg(F.sum("target").alias("__target"), F.sum("background").alias("__background"))
+    size = F.greatest(F.col("__sums.words"), F.lit(1))
+    target, background = [(F.col(f"__sums.{c}") + F.coalesce(f"__{c}", F.lit(0.0))) / size for c in ("target", "background")]
+    found = F.struct(F.col("__sums.words").alias("words"), target.alias("target_loss"), background.alias("background_loss"), (background - target).alias("score"))
+    return stored.join(late, "__row", "left").select(*kept, found.alias(name))

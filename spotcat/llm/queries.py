@@ -112,5 +112,6 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_good_ones(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of good documents expects each document than a model of them all."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return docs.select("doc_id", cross_entropy_difference(docs, "text", learn_models(good, docs)).alias("found")).select("doc_id", "found.*")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
+    models = learn_models(docs.select("doc_id", "text").join(good, "doc_id", "left"))
+    return cross_entropy_difference(docs.select("doc_id", "text"), "text", models).select("doc_id", "found.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spotcat.llm import queries
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
-from spotcat.llm.language_model import cross_entropy_difference, learn_models
+from spotcat.llm.language_model import count_pairs, cross_entropy_difference, learn_models
 from spotcat.llm.quality import learn_quality, quality, tree_rules
 from spotcat.llm.text import PIECE, cut, words
 from spotcat.llm.toxicity import Lexicon, Matcher, context_weight, evidence, learn_toxicity, toxicity
@@ -124,14 +124,21 @@ def test_samples_are_bounded_and_keep_null_texts(spark, docs):
     assert spark.range(1).select(fold(F.lit(123), 5).alias("x")).first()["x"] == 0x884863D2 % 5
 
 
-def test_target_like_texts_score_higher(spark, docs):
-    models = learn_models(docs.where("lang = 'de'"), docs)
-    found = docs.select("doc_id", "lang", cross_entropy_difference(docs, "text", models).alias("m")).where("doc_id < 900").collect()
+@pytest.mark.parametrize("common", [1, 50, 1 << 20])
+def test_target_like_texts_score_higher(spark, docs, common):
+    models = learn_models(docs.withColumn("target", F.col("lang") == "de"), common)
+    found = cross_entropy_difference(docs, "text", models, "m").where("doc_id < 900").collect()
     assert min(r["m"]["score"] for r in found if r["lang"] == "de") > max(r["m"]["score"] for r in found if r["lang"] == "en")
-    empty = docs.where("text is null or text = ''").select(cross_entropy_difference(docs, "text", models).alias("m")).collect()
+    empty = cross_entropy_difference(docs.where("text is null or text = ''"), "text", models, "m").collect()
     assert {tuple(r["m"]) for r in empty} == {(0, 0.0, 0.0, 0.0)}
 
 
+def test_pairs_of_a_large_vocabulary_keep_their_own_counts(spark):
+    texts = spark.range(3000).select(F.expr("concat_ws(' ', transform(sequence(1, 1000), i -> concat('w', id * 1000 + i)))").alias("text"), F.lit(None).cast("boolean").alias("target"))
+    counts = count_pairs(texts).agg(F.count("*"), F.max("background")).first()
+    assert tuple(counts) == (3_000_000, 1)
+
+
 def test_all_good_documents_are_counted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "SAMPLE", 10)
     spark.range(200).select(F.col("id").alias("doc_id"), F.expr("concat('word', id, ' tail')").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
