@@ -36,7 +36,7 @@ WINDOW, QUOTED = 60, 0.2
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with the log ratio of their rates in toxic and other texts; stems also match longer words."""
+    """Terms with the log ratio of their rates in toxic and other texts; stems, also misspelled, match longer words too."""
 
     terms: list[str]
     stems: list[bool]
@@ -87,8 +87,9 @@ class Matcher:
         children: list[dict[str, int]] = [{}]
         final: dict[int, int] = {}
         edits = [0]
+        within = [int(len(term) >= FUZZY_FROM) for term in lexicon.terms]
         for i, term in enumerate(lexicon.terms):
-            node, allowed = 0, int(not lexicon.stems[i] and len(term) >= FUZZY_FROM)
+            node, allowed = 0, within[i]
             edits[0] = max(edits[0], allowed)
             for letter in term:
                 if letter not in children[node]:
@@ -104,13 +105,13 @@ class Matcher:
             """With the positions reached by leaving out letters of a term, without those that can't end in time."""
             reached = {(n, e) for n, e in positions if e <= edits[n]}
             reached |= {(child, e + 1) for n, e in reached for child in children[n].values() if e < edits[child]}
-            return frozenset(reached)
+            return frozenset((n, e) for n, e in reached if not e or (n, 0) not in reached)
 
         def after(state: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
             reached = set()
             for node, e in state:
-                if node in final and e == 0 and lexicon.stems[final[node]]:
-                    reached.add((node, 0))
+                if node in final and lexicon.stems[final[node]] and e <= within[final[node]]:
+                    reached.add((node, e))
                 if letter in children[node]:
                     reached.add((children[node][letter], e))
                 if e < edits[node]:
@@ -131,7 +132,7 @@ class Matcher:
                 row.append(states[following])
             table.append(row)
         self.table = np.array(table, np.int32)
-        ends = [min(((e, -len(lexicon.terms[final[n]]), final[n]) for n, e in state if n in final and e <= (not lexicon.stems[final[n]] and len(lexicon.terms[final[n]]) >= FUZZY_FROM)), default=(0, 0, -1)) for state in waiting]
+        ends = [min(((e, -len(lexicon.terms[final[n]]), final[n]) for n, e in state if n in final and e <= within[final[n]]), default=(0, 0, -1)) for state in waiting]
         self.term = np.array([term for _, _, term in ends], np.int32)
         self.edited = np.array([e > 0 for e, _, _ in ends])
 

@@ -12,7 +12,7 @@ from spotcat.llm.language import identify_language, learn_languages
 from spotcat.llm.language_model import count_pairs, cross_entropy_difference, learn_models
 from spotcat.llm.quality import learn_quality, quality, tree_rules
 from spotcat.llm.text import PIECE, cut, words
-from spotcat.llm.toxicity import Lexicon, Matcher, context_weight, evidence, learn_toxicity, toxicity
+from spotcat.llm.toxicity import Lexicon, Matcher, context_weight, evidence, learn_lexicon, learn_toxicity, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, toxicity string"
 ENGLISH = "the quick brown fox jumps over the lazy dog while they watch with their friends this morning".split()
@@ -76,6 +76,18 @@ def test_automaton_finds_what_the_distance_allows():
         assert bool(len(places)) == any(distance(word, t) <= (len(t) >= 5) for t in terms if word), word
 
 
+def test_stems_are_found_misspelled_and_with_endings(spark):
+    draw = random.Random(6)
+    insults = ["idiot", "idiots", "moron", "morons"]
+    rows = [(" ".join(draw.choices(ENGLISH, k=15) + (draw.choices(insults, k=4) if i % 3 == 0 else [])), float(i % 3 == 0)) for i in range(120)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, label double"))
+    assert dict(zip(lexicon.terms, lexicon.stems, strict=True)) == {"idiot": True, "moron": True}
+    matcher = Matcher(lexicon)
+    classes = matcher.classes()
+    for word, edited in [("idiot", [False]), ("idiots", [False]), ("idioot", [True]), ("idot", [True]), ("idxots", [True]), ("mooron", [True]), ("morns", [True]), ("idt", []), ("more", [])]:
+        assert matcher.matches(classes[np.array([10, *map(ord, word), 10])])[3].tolist() == edited, word
+
+
 def test_quoted_terms_count_less():
     assert context_weight("you are an idiot", 11, "idiot") == 1
     assert context_weight('the word "idiot" is old', 10, "idiot") < 1
