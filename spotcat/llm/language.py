@@ -23,6 +23,8 @@ from spotcat.llm.text import code_points, in_pieces, letters, mixed, sums
 
 UNDETERMINED = "und"
 HASHES = 3
+#: The filter has at least 2 ** LEAST_BITS slots.
+LEAST_BITS = 18
 
 
 def trigrams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +43,14 @@ def trigrams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def slots(grams: np.ndarray, bits: int) -> list[np.ndarray]:
     """The filter slots of each trigram, one array per hash function."""
     spread = mixed(grams)
-    return [(spread >> np.uint64(21 * i) & np.uint64((1 << bits) - 1)).astype(np.int64) for i in range(HASHES)]
+    first, step = spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32) | np.uint64(1)
+    return [(first + np.uint64(i) * step & np.uint64((1 << bits) - 1)).astype(np.int64) for i in range(HASHES)]
+
+
+def filter_bits(grams: int, wrong: float) -> int:
+    """The binary logarithm of the slots with which a language of so many trigrams has ``wrong`` false positives at most."""
+    needed = -HASHES * grams / np.log1p(-(wrong ** (1 / HASHES)))
+    return max(LEAST_BITS, int(np.ceil(np.log2(max(needed, 1)))))
 
 
 def count_trigrams(docs: DataFrame, language: str, text: str, most: int = 1 << 20) -> DataFrame:
@@ -121,32 +130,37 @@ class LanguageFilter:
         return pd.DataFrame({"lang_pred": np.where(total > 0, names, UNDETERMINED), "score": np.where(total > 0, score, 0.0)})
 
 
-def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text", bits: int = 18, share: float = 0.3, least: int = 3) -> LanguageFilter:
+def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text", wrong: float = 0.01, share: float = 0.3, least: int = 3) -> LanguageFilter:
     """Learn the filter from all texts of known language; rows with a null in either column are skipped.
 
     A trigram counts for a language when it occurs ``least`` times there, at ``share`` or more of its
-    highest relative frequency in any language. Only the filled slots reach the driver, at most
-    ``2 ** bits`` a 64 languages. Without any usable row the filter knows no language.
+    highest relative frequency in any language. The filter grows with the language that has the most
+    trigrams, so that a foreign one passes with a chance of ``wrong`` at most. Only the filled slots
+    reach the driver. Without any usable row the filter knows no language.
     """
     counts = count_trigrams(docs, language, text).persist()
     totals = {row["language"]: row["n"] for row in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
     names = sorted(totals)
+    bits = LEAST_BITS
     masks = np.zeros((max(1, -(-len(names) // 64)), 1 << bits), np.uint64)
     if names:
         place = F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)])
         total = F.create_map(*[F.lit(x) for name in names for x in (name, totals[name])])
         rated = counts.where(F.col("n") >= least).select("gram", place[F.col("language")].alias("i"), (F.col("n") / total[F.col("language")]).alias("rate"))
         best = rated.groupBy("gram").agg(F.max("rate").alias("best"), F.collect_list(F.struct("i", "rate")).alias("all"))
-        owned = best.select("gram", F.explode("all").alias("one"), "best").where(F.col("one.rate") >= share * F.col("best"))
+        owned = best.select("gram", F.explode("all").alias("one"), "best").where(F.col("one.rate") >= share * F.col("best")).select("gram", "one.i").persist()
+        bits = filter_bits(owned.groupBy("i").count().agg(F.max("count")).first()[0] or 0, wrong)
+        masks = np.zeros((len(masks), 1 << bits), np.uint64)
 
         def to_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for place in slots(batch["gram"].to_numpy(), bits):
                     yield pd.DataFrame({"word": batch["i"] // 64, "slot": place, "bit": np.left_shift(np.int64(1), batch["i"] % 64)})
 
-        filled = owned.select("gram", "one.i").mapInPandas(to_slots, "word int, slot long, bit long")
-        table = filled.groupBy("word", "slot").agg(F.bit_or("bit").alias("mask")).toPandas()
-        masks[table["word"], table["slot"]] = table["mask"].to_numpy(np.int64).view(np.uint64)
+        filled = owned.mapInPandas(to_slots, "word int, slot long, bit long")
+        table = filled.groupBy("word", "slot").agg(F.bit_or("bit").alias("mask")).toArrow()
+        masks[table["word"].to_numpy(), table["slot"].to_numpy()] = table["mask"].to_numpy().view(np.uint64)
+        owned.unpersist()
     counts.unpersist()
     return LanguageFilter(names, masks, bits)
 

@@ -45,6 +45,15 @@ def test_language_of_texts(spark, docs):
     assert {found[key]["told"]["lang_pred"] for key in [(900, None), (901, ""), (902, "12 34 !!")]} == {"und"}
 
 
+def test_a_language_with_many_trigrams_leaves_the_others_their_texts(spark, docs):
+    signs = np.random.default_rng(1).integers(0x4E00, 0x9FA0, 500_000)
+    many = "".join(map(chr, signs))
+    model = learn_languages(docs.select("lang", "text").union(spark.createDataFrame([("aa", many)] * 3, "lang string, text string")))
+    assert model.false_positives().max() <= 0.01
+    told = model.decide([" ".join(ENGLISH), " ".join(GERMAN), many[:50]])
+    assert told["lang_pred"].tolist() == ["en", "de", "aa"]
+
+
 def test_no_known_language(spark, docs):
     model = learn_languages(docs.limit(0))
     assert docs.select(identify_language(docs, "text", model)["lang_pred"].alias("x")).distinct().collect()[0]["x"] == "und"
