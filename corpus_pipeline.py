@@ -28,9 +28,12 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, or in which no language stands out from the others."""
-    told = docs.withColumn("__told", identify_language(docs, "text", learn_languages(docs)))
-    return told.where(F.col("__told.score") > 0.5).select(docs.columns)
+    """Drop documents in which no known language has any trigram; without known languages, keep them all."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    told = docs.withColumn("__told", identify_language(docs, "text", model))
+    return told.where("__told.known").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

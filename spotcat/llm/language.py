@@ -120,14 +120,14 @@ class LanguageFilter:
         return np.maximum(found - wrong * total[:, None], 0) / (1 - wrong), total
 
     def decide(self, texts: list[str | None]) -> pd.DataFrame:
-        """``lang_pred`` and ``score``: how clearly the winner's count beats the runner-up's (0.5: a tie)."""
+        """``lang_pred``; ``score``: how clearly the winner's count beats the runner-up's (0.5: a tie); ``known``: whether it has any."""
         found, total = self.counts(texts)
         order = np.argsort(-found, axis=1, kind="stable")[:, :2]
         first = np.take_along_axis(found, order[:, :1], 1)[:, 0]
         second = np.take_along_axis(found, order[:, 1:], 1)[:, 0] if len(self.languages) > 1 else np.zeros(len(found))
         score = 1 / (1 + np.exp(-(first - second) / np.sqrt(first + second + 1)))
         names = np.array(self.languages, object)[order[:, 0]]
-        return pd.DataFrame({"lang_pred": np.where(total > 0, names, UNDETERMINED), "score": np.where(total > 0, score, 0.0)})
+        return pd.DataFrame({"lang_pred": np.where(total > 0, names, UNDETERMINED), "score": np.where(total > 0, score, 0.0), "known": first > 0})
 
 
 def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text", wrong: float = 0.01, share: float = 0.3, least: int = 3) -> LanguageFilter:
@@ -166,17 +166,18 @@ def learn_languages(docs: DataFrame, language: str = "lang", text: str = "text",
 
 
 def identify_language(docs: DataFrame, text: str, model: LanguageFilter) -> Column:
-    """A column expression for ``struct<lang_pred, score>`` of each whole text of ``docs``.
+    """A column expression for ``struct<lang_pred, score, known>`` of each whole text of ``docs``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    knows no language. Letters that no language has give a tie (0.5) and the first language's name.
+    knows no language. Letters that no language has give a tie (0.5) and the first language's name,
+    and are not ``known``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known boolean")
     def identified(texts: pd.Series) -> pd.DataFrame:
         if not shared.value.languages:
-            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
+            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "known": False})
         return shared.value.decide(list(texts))
 
     return identified.asNondeterministic()(F.col(text))

@@ -148,6 +148,14 @@ def test_each_document_meets_the_next_one(spark):
     assert sorted(r["next_text"] for r in odd) == ["", "x", "y"]
 
 
+def test_documents_between_languages_are_kept(spark):
+    rows = [(1, "re " * 9, "en"), (2, "re " * 9, "fr"), (3, "Re.", "en"), (4, "12 !!", "en"), (5, "世界", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.in_known_language(spark, docs, "").collect()} == {1, 2, 3}
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.in_known_language(spark, unknown, "").count() == 5
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, tmp_path):
     draw = random.Random(9)
     clean = [(i, " ".join(draw.choices(VOCABULARY, k=40)) + " the end", "en", "s", 1) for i in range(20)]
