@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcat.llm.bpe import decoded, encode_documents
-from spotcat.llm.fingerprints import fingerprint, likeness, with_next_text
+from spotcat.llm.fingerprints import edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
 from spotcat.llm.language_model import cross_entropy_difference, learn_models
@@ -87,7 +87,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited copy of each, which ends like the next document begins."""
+    """Fingerprints of all documents and of an edited copy of each, which ends like the next document begins.
+
+    ``edited_paragraphs`` are the digests of the copy's new paragraphs, found below the differing sections.
+    """
     found = with_next_text(table(spark, folder, "documents"))
     size, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
@@ -95,9 +98,10 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     printed = texts.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), fingerprint(F.col("next_text")).alias("next"),
+        merkle_tree("text").alias("tree"), merkle_tree("edited").alias("edited_tree"),
     )
     near = likeness(F.col("fingerprint"), F.col("edited_fingerprint")), likeness(F.col("fingerprint"), F.col("next"))
-    return printed.select("*", near[0].alias("near_edited"), near[1].alias("near_next")).drop("next")
+    return printed.select("*", near[0].alias("near_edited"), near[1].alias("near_next"), edited_paragraphs(F.col("tree"), F.col("edited_tree")).alias("edited_paragraphs")).drop("next", "tree", "edited_tree")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

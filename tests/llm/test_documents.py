@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spotcat.llm import queries
 from spotcat.llm.bpe import codec, decoded, encode_documents, halves
-from spotcat.llm.fingerprints import edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
+from spotcat.llm.fingerprints import digest, edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
 from spotcat.llm.near_duplicates import near_duplicate_groups, shingles, signatures
 from spotcat.llm.packing import pack, plan_sequences, tokenized_pieces, word_encoder
 
@@ -139,6 +140,16 @@ def test_fingerprints_tell_equal_and_edited_texts(spark):
     assert 0.9 < near["b"] < 1 and near["c"] == 1 and near["d"] < 0.1
 
 
+def test_edited_paragraphs_of_documents_are_located(spark, tmp_path):
+    texts = ["\n".join(f"Text {i} has line {j}." for j in range(20)) for i in range(3)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.fingerprinted_documents(spark, str(tmp_path)).collect():
+        text, following = texts[row["doc_id"]], texts[row["doc_id"] - 1]
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        new = set(edited.split("\n")) - set(text.split("\n"))
+        assert set(row["edited_paragraphs"]) == {digest(line.encode()).hex() for line in new}
+
+
 def test_each_document_meets_the_next_one(spark):
     texts = {i: f"text {i}" for i in np.random.default_rng(1).choice(10_000, 500, False).tolist()}
     found = with_next_text(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
