@@ -11,7 +11,9 @@ the whole text.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -114,13 +116,29 @@ def decoded(ids: Column, ranks: str) -> Column:
     return texts(ids)
 
 
-def encode_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", most: int = 1 << 15) -> DataFrame:
+def results(encodings: Iterable[np.ndarray], known: Codec, digests: bool) -> pd.DataFrame:
+    """The packed ids of each text, or what identifies them and the text that they decode to."""
+    if not digests:
+        return pd.DataFrame({"ids": [ids.tobytes() for ids in encodings]})
+    found = [(len(ids), sha256(ids.tobytes()).hexdigest(), sha256(known.bytes_of(ids).decode(errors="replace").encode()).hexdigest()) for ids in encodings]
+    return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def encode_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", most: int = 1 << 15, digests: bool = False) -> DataFrame:
     """``key, ids`` for every row of ``docs``; a null text counts as empty and has no ids.
 
     Texts of more than ``most`` characters are encoded in parts, spread over the cluster, and joined.
+    With ``digests``, ``n_tokens, ids_sha256, decoded_sha256`` take the place of the ids, which then never leave their task.
     """
+    kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "ids binary"
+
+    @F.pandas_udf(kind)
+    def told(texts: pd.Series) -> pd.DataFrame:
+        known = codec(ranks)
+        return results(map(known.encode, texts), known, digests)
+
     whole = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    short = whole.where(F.length("text") <= most).select("key", encoded(F.col("text"), ranks).alias("ids"))
+    short = whole.where(F.length("text") <= most).select("key", told.asNondeterministic()("text").alias("told")).select("key", "told.*")
     # Stored, so that a row keeps its number when a task is run again.
     long = materialize(whole.where(F.length("text") > most).withColumn("row", F.monotonically_increasing_id()), "long_texts")
 
@@ -128,12 +146,12 @@ def encode_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str
     def parted(texts: pd.Series) -> pd.Series:
         return pd.Series([halves(text, most) for text in texts], dtype=object)
 
-    @F.pandas_udf("binary")
-    def joined(parts: pd.Series) -> pd.Series:
+    @F.pandas_udf(kind)
+    def joined(parts: pd.Series) -> pd.DataFrame:
         known = codec(ranks)
-        return pd.Series([known.concatenated([np.frombuffer(part, np.uint32) for part in row]).tobytes() for row in parts], dtype=object)
+        return results((known.concatenated([np.frombuffer(part, np.uint32) for part in row]) for row in parts), known, digests)
 
     parts = long.select("row", F.posexplode(parted("text")).alias("i", "part")).repartition("row", "i")
     pieces = parts.select("row", F.struct("i", encoded(F.col("part"), ranks).alias("ids")).alias("piece"))
-    whole_ids = pieces.groupBy("row").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).select("row", joined(F.col("pieces.ids")).alias("ids"))
-    return short.union(long.select("row", "key").join(whole_ids, "row").select("key", "ids")).withColumnRenamed("key", key)
+    whole_ids = pieces.groupBy("row").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).select("row", joined.asNondeterministic()(F.col("pieces.ids")).alias("told"))
+    return short.union(long.select("row", "key").join(whole_ids, "row").select("key", "told.*")).withColumnRenamed("key", key)

@@ -115,6 +115,22 @@ def likeness(left: Column, right: Column) -> Column:
     return F.pandas_udf(compared, "double")(left, right)
 
 
+def compare_edits(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, from ``doc_id, text, edited, next_text``.
+
+    ``near_edited`` and ``near_next`` tell how much a text shares with its edited version and with another text;
+    ``edited_paragraphs`` are the digests of the edited version's new paragraphs, found below the differing sections.
+    No text may be null. Each row is judged by itself.
+    """
+    printed = texts.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), fingerprint(F.col("next_text")).alias("next"),
+        merkle_tree("text").alias("tree"), merkle_tree("edited").alias("edited_tree"),
+    )
+    near = likeness(F.col("fingerprint"), F.col("edited_fingerprint")), likeness(F.col("fingerprint"), F.col("next"))
+    return printed.select("*", near[0].alias("near_edited"), near[1].alias("near_next"), edited_paragraphs(F.col("tree"), F.col("edited_tree")).alias("edited_paragraphs")).drop("next", "tree", "edited_tree")
+
+
 def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, text, next_text``: each row's successor in descending order of its key; after the last, the first.
 

@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotcat.llm.bpe import decoded, encode_documents
-from spotcat.llm.fingerprints import edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
+from spotcat.llm.bpe import encode_documents
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
 from spotcat.llm.language_model import cross_entropy_difference, learn_models
@@ -17,12 +16,15 @@ from spotcat.llm.packing import pack, tokenized_pieces
 from spotcat.llm.quality import learn_quality, quality
 from spotcat.llm.top_k import top_inner_products
 from spotcat.llm.toxicity import learn_toxicity, toxicity
+from spotcat.llm.url_rules import judge_urls
 from spotcat.session import materialize
 
 #: Labelled documents that a classifier is fitted to, at most.
 SAMPLE = 20_000
 #: Tokens in a training sequence.
 CAPACITY = 2048
+#: Hosts and paths whose pages are allowed or blocked whatever else their URL says.
+LISTED = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,27 +83,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    ids = encode_documents(table(spark, folder, "documents"), ranks)
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
-
-
-def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited copy of each, which ends like the next document begins.
-
-    ``edited_paragraphs`` are the digests of the copy's new paragraphs, found below the differing sections.
-    """
-    found = with_next_text(table(spark, folder, "documents"))
-    size, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    texts = found.select("doc_id", "text", "next_text", edited.alias("edited"))
-    printed = texts.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"), fingerprint(F.col("next_text")).alias("next"),
-        merkle_tree("text").alias("tree"), merkle_tree("edited").alias("edited_tree"),
-    )
-    near = likeness(F.col("fingerprint"), F.col("edited_fingerprint")), likeness(F.col("fingerprint"), F.col("next"))
-    return printed.select("*", near[0].alias("near_edited"), near[1].alias("near_next"), edited_paragraphs(F.col("tree"), F.col("edited_tree")).alias("edited_paragraphs")).drop("next", "tree", "edited_tree")
+    return encode_documents(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), digests=True)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +101,8 @@ def documents_like_good_ones(spark: SparkSession, folder: str) -> DataFrame:
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
     models = learn_models(docs.select("doc_id", "text").join(good, "doc_id", "left"))
     return cross_entropy_difference(docs.select("doc_id", "text"), "text", models).select("doc_id", "found.*")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by their URL."""
+    return judge_urls(table(spark, folder, "pages"), LISTED)

@@ -3,6 +3,7 @@
 import os
 import random
 from array import array
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from spotcat.llm import queries
 from spotcat.llm.bpe import codec, decoded, encode_documents, halves
-from spotcat.llm.fingerprints import digest, edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
+from spotcat.llm.fingerprints import compare_edits, digest, edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
 from spotcat.llm.near_duplicates import near_duplicate_groups, shingles, signatures
 from spotcat.llm.packing import pack, plan_sequences, tokenized_pieces, word_encoder
 
@@ -52,6 +53,12 @@ def test_documents_are_encoded_and_decoded(spark, bytes_tokenizer):
     for row in found:
         text = texts[row["doc_id"]] or ""
         assert row["back"] == text and array("I", row["ids"]).tolist() == bytes_tokenizer.encode(text, add_special_tokens=False).ids
+    ids = {row["doc_id"]: bytes(row["ids"]) for row in found}
+    told = encode_documents(docs, RANKS, most=1000, digests=True).collect()
+    assert len(told) == 7
+    for row in told:
+        packed, text = ids[row["doc_id"]], texts[row["doc_id"]] or ""
+        assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (len(packed) // 4, sha256(packed).hexdigest(), sha256(text.encode()).hexdigest())
 
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 30)))
@@ -140,12 +147,12 @@ def test_fingerprints_tell_equal_and_edited_texts(spark):
     assert 0.9 < near["b"] < 1 and near["c"] == 1 and near["d"] < 0.1
 
 
-def test_edited_paragraphs_of_documents_are_located(spark, tmp_path):
+def test_edited_paragraphs_of_documents_are_located(spark):
     texts = ["\n".join(f"Text {i} has line {j}." for j in range(20)) for i in range(3)]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    for row in queries.fingerprinted_documents(spark, str(tmp_path)).collect():
-        text, following = texts[row["doc_id"]], texts[row["doc_id"] - 1]
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+    rows = [(i, text, text[:200] + texts[i - 1][:200], texts[i - 1]) for i, text in enumerate(texts)]
+    for row in compare_edits(spark.createDataFrame(rows, "doc_id long, text string, edited string, next_text string")).collect():
+        _, text, edited, _ = rows[row["doc_id"]]
+        assert row["n_chars"] == len(text) and row["edited_sha256"] == sha256(edited.encode()).hexdigest()
         new = set(edited.split("\n")) - set(text.split("\n"))
         assert set(row["edited_paragraphs"]) == {digest(line.encode()).hex() for line in new}
 
