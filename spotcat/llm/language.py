@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotcat.llm.text import code_points, in_pieces, letters, mixed, sums
+from spotcat.llm.text import code_points, in_groups, letters, mixed, sums
 
 UNDETERMINED = "und"
 HASHES = 3
@@ -69,7 +69,7 @@ def count_trigrams(docs: DataFrame, language: str, text: str, most: int = 1 << 2
 
         for batch in batches:
             for name, texts in batch.groupby("language")["text"]:
-                for _, parts in in_pieces(texts):
+                for _, parts in in_groups(texts):
                     held.setdefault(name, []).append(np.unique(trigrams(parts)[0], return_counts=True))
                     if len(held[name]) >= 16:
                         held[name] = [merged(name)]
@@ -101,7 +101,7 @@ class LanguageFilter:
         """Per text and language the corrected number of trigrams, and per text the number of all."""
         found = np.zeros((len(texts), len(self.languages)))
         total = np.zeros(len(texts))
-        for rows, parts in in_pieces(texts):
+        for rows, parts in in_groups(texts):
             grams, n = trigrams(parts)
             if not len(grams):
                 continue

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotcat.llm.text import in_pieces, words
+from spotcat.llm.text import in_groups, words
 from spotcat.session import materialize
 
 #: Weight of the word's own frequency in that of a pair, and the count added to every word.
@@ -53,7 +53,7 @@ def count_pairs(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             marked = batch["target"].to_numpy(np.int64)
-            for rows, parts in in_pieces(batch["text"]):
+            for rows, parts in in_groups(batch["text"]):
                 before, word, places = tokens(parts)
                 held.append((before, word, marked[rows][places], np.ones(len(word), np.int64)))
                 if len(held) >= 16:
@@ -118,7 +118,7 @@ def cross_entropy_difference(docs: DataFrame, text: str, models: ModelPair, name
         pairs, losses = shared.value
         total = np.zeros((3, len(texts)))
         others: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
-        for rows, parts in in_pieces(texts):
+        for rows, parts in in_groups(texts):
             before, word, places = tokens(parts)
             pair, row = word ^ before << 1, rows[places]
             at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))

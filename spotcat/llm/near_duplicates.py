@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spotcat.llm.components import connected_components
 from spotcat.llm.text import MIX, STEP, mixed, words
+from spotcat.operators.catalog import dimension_join
 from spotcat.session import materialize
 
 SHINGLE = 5
@@ -101,11 +102,14 @@ def sketches(texts: pd.Series) -> pd.DataFrame:
             sets.append(np.sort((part >> np.uint64(32)).astype(np.uint32)).tobytes())
 
     waiting: list[str] = []
+    size = 0
     for text in texts:
         waiting.append(text or "")
-        if sum(map(len, waiting)) > 1 << 20:
+        # However short a text is, it takes several hundred darts.
+        size += len(waiting[-1]) + 2048
+        if size > 1 << 20:
             group(waiting)
-            waiting = []
+            waiting, size = [], 0
     if waiting:
         group(waiting)
     return pd.DataFrame({"content": pd.array(content, "Int64"), "bands": bands, "shingles": sets})
@@ -178,50 +182,44 @@ def candidate_pairs(tokens: DataFrame, least: float) -> DataFrame:
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def judged(pairs: DataFrame, details: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``a, b`` whose shingle sets are ``least`` similar.
+
+    A text that is in very many pairs as ``b`` gets a copy of its shingles for each block of them.
+    """
+    pairs = materialize(pairs, "pairs")
+    crowded = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = dimension_join(pairs, crowded, ["b"], "left").select("a", "b", F.coalesce(F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"), F.lit(0)).alias("block"))
+    left, right = (details.select(F.col("content").alias(name), F.col("shingles").alias(held)) for name, held in (("a", "x"), ("b", "y")))
+    copied = dimension_join(right, crowded, ["b"], "left").select("b", "y", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("block"))
+    alike = F.pandas_udf(similarity, "double")
+    return materialize(dealt.join(left, "a").join(copied, ["b", "block"]).where(alike("x", "y") >= least).select("a", "b"), "links")
+
+
 def confirmed_links(stored: DataFrame, least: float) -> DataFrame:
     """Links ``a, b`` that connect all content hashes whose texts share a band and are ``least`` similar.
 
-    The members of a bucket, which share a band, are compared with one of them, and those too different
-    from it with the best linked of its near ones: often the original of many copies. What is left is
-    dealt again while that finds links. Buckets that still hold several components are settled by an
-    exact join of all their members, linked ones too, so that no link depends on who was compared first.
+    The members of a bucket, which share a band, are compared with one of them, and then with the best
+    linked of its near ones: often the original of many copies. That settles most buckets. Those that still
+    hold several components are settled by an exact join of all their members, linked ones too, so that no
+    link depends on who was compared first.
     """
     rows = stored.select("content", F.posexplode("bands").alias("band", "bucket")).distinct()
     crowded = rows.groupBy("bucket").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
     shared = materialize(rows.join(crowded.select("bucket"), "bucket"), "buckets")
     details = stored.select("content", "shingles").join(shared.select("content").distinct(), "content", "left_semi")
     details = materialize(details.dropDuplicates(["content"]), "shingles")
-    left = details.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
-    right = details.select(F.col("content").alias("b"), F.col("shingles").alias("y"))
-    alike = F.pandas_udf(similarity, "double")
-
-    def judged(pairs: DataFrame) -> DataFrame:
-        return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", (alike("x", "y") >= least).alias("near")), "links")
 
-    def compared(members: DataFrame, centres: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members with ``near``, whether each is near its bucket's centre; and the judged pairs."""
-        tried = members.join(centres, "bucket").where("content != centre")
-        pairs = judged(tried.select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct())
-        return tried.join(pairs.select(F.col("a").alias("content"), F.col("b").alias("centre"), "near"), ["content", "centre"]), pairs
+    def with_centres(centres: DataFrame) -> DataFrame:
+        return shared.join(centres, "bucket").where("content != centre").select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
 
     # The least hash after a change of bits: a different member in each band of the same group.
     disguise = F.xxhash64("band")
-    links = stored.select(F.col("content").alias("a"), F.col("content").alias("b")).where(F.lit(False))
-    apart = shared
-    while True:
-        centres = apart.groupBy("bucket", "band").agg(F.min(F.col("content").bitwiseXOR(disguise)).alias("least"))
-        first, pairs = compared(apart, centres.select("bucket", F.col("least").bitwiseXOR(disguise).alias("centre")))
-        first = materialize(first.select("content", "band", "bucket", "near"), "buckets")
-        links = links.union(pairs.where("near").select("a", "b"))
-        degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").agg(F.count("*").alias("degree"))
-        hubs = first.where("near").join(degrees, "content").groupBy("bucket").agg(F.max(F.struct("degree", "content"))["content"].alias("centre"))
-        rest = first.where("not near").select("content", "band", "bucket")
-        second, more = compared(rest, hubs)
-        links = links.union(more.where("near").select("a", "b"))
-        apart = materialize(rest.join(second.where("near").select("content", "bucket"), ["content", "bucket"], "left_anti").select("content", "band", "bucket"), "buckets")
-        found = pairs.union(more).agg(F.count("*").alias("all"), F.count_if("near").alias("near")).first()
-        if found["near"] * 10 <= found["all"] or apart.isEmpty():
-            break
+    drawn = shared.groupBy("bucket", "band").agg(F.min(F.col("content").bitwiseXOR(disguise)).alias("least")).select("bucket", F.col("least").bitwiseXOR(disguise).alias("centre"))
+    links = judged(with_centres(drawn), details, least)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").agg(F.count("*").alias("degree"))
+    linked = shared.join(degrees, "content").groupBy("bucket").agg(F.max(F.struct("degree", "content"))["content"].alias("centre"))
+    links = links.union(judged(with_centres(linked).join(links, ["a", "b"], "left_anti"), details, least))
     known = connected_components(links)
     component = F.coalesce("component", "content").alias("component")
     members = shared.join(known.withColumnRenamed("node", "content"), "content", "left").select("bucket", "content", component)
@@ -230,8 +228,7 @@ def confirmed_links(stored: DataFrame, least: float) -> DataFrame:
     links = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
     if waiting.isEmpty():
         return links
-    late = judged(candidate_pairs(rare_shingles(details.join(waiting, "content"), least), least))
-    return links.union(late.where("near").select("a", "b"))
+    return links.union(judged(candidate_pairs(rare_shingles(details.join(waiting, "content"), least), least), details, least))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotcat.llm.labels import fit_logistic, log_odds, probability
-from spotcat.llm.text import code_points, in_pieces, mixed, sums, words
+from spotcat.llm.text import code_points, in_groups, mixed, sums, words
 
 #: Statistics of a text, all doubles. Shares are of its characters, words or lines.
 STATISTICS = ["chars", "words", "word_length", "letters", "capitals", "digits", "signs", "exclamations", "bars", "repeated_words", "distinct_words", "lines", "line_length", "distinct_lines", "sentences"]
@@ -32,14 +32,11 @@ def distinct(values: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 
 def statistics(texts: pd.Series) -> pd.DataFrame:
-    """The statistics of whole texts; a null text has those of an empty one.
-
-    Repetition within a text of over a million characters is counted for each million.
-    """
+    """The statistics of whole texts; a null text has those of an empty one."""
     n = len(texts)
     counted = ["chars", "letters", "capitals", "digits", "exclamations", "bars", "spaces", "stops", "words", "again", "distinct", "lines", "distinct_lines"]
     total = {name: np.zeros(n) for name in counted}
-    for rows, parts in in_pieces(texts):
+    for rows, parts in in_groups(texts):
         codes, starts = code_points(parts)
         lowered, _ = code_points([part.lower() if len(part.lower()) == len(part) else part for part in parts])
         capital = codes != lowered

@@ -2,8 +2,7 @@
 
 A batch of texts becomes one array of code points, so that splitting, hashing
 and counting are a few numpy passes whatever the lengths of the texts. Work
-arrays hold at most about ``PIECE`` characters: a longer text is cut, after
-white space where it has any, and its counts are summed over the pieces.
+arrays hold about ``GROUP`` characters, or one text where that is longer.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-PIECE = 1 << 20
+GROUP = 1 << 19
 
 #: Odd 64-bit multipliers of the hashes below.
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -31,35 +30,21 @@ def word_characters() -> np.ndarray:
     return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
-def cut(text: str, size: int = PIECE) -> Iterator[str]:
-    """The text in pieces of at most ``size`` characters, cut after white space where possible."""
-    start = 0
-    while len(text) - start > size:
-        low, high = start + size // 2, start + size
-        end = max(text.rfind(" ", low, high), text.rfind("\n", low, high)) + 1 or high
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def in_groups(texts: Iterable[str | None], size: int = GROUP) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Whole texts in groups of about ``size`` characters, each with the rows they come from.
 
-
-def in_pieces(texts: Iterable[str | None], size: int = PIECE) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Groups of pieces of about ``size`` characters in all, each with the row it comes from.
-
-    A null text counts as an empty one. Every row occurs, in order.
+    A text is never cut, so no result depends on ``size``: a longer one is a group of its own. A null text
+    counts as an empty one. Every row occurs once, in order.
     """
-    rows: list[int] = []
-    parts: list[str] = []
-    total = 0
+    first, held, total = 0, [], 0
     for row, text in enumerate(texts):
-        for part in cut(text or "", size):
-            if parts and total + len(part) > size:
-                yield np.array(rows), parts
-                rows, parts, total = [], [], 0
-            rows.append(row)
-            parts.append(part)
-            total += len(part)
-    if parts:
-        yield np.array(rows), parts
+        if held and total + len(text or "") > size:
+            yield np.arange(first, row), held
+            first, held, total = row, [], 0
+        held.append(text or "")
+        total += len(held[-1])
+    if held:
+        yield np.arange(first, first + len(held)), held
 
 
 def code_points(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotcat.llm.labels import fit_logistic, log_odds, probability
-from spotcat.llm.text import code_points, in_pieces, sums, word_characters
+from spotcat.llm.text import code_points, in_groups, sums, word_characters
 
 #: Words of at least this many letters are also found with one letter changed, added or left out.
 FUZZY_FROM = 5
@@ -180,7 +180,7 @@ def evidence(lexicon: Lexicon, docs: DataFrame, text: str) -> Column:
         classes = matcher.classes()
         masks = np.array([ord(c) for c in MASKS], np.uint32)
         out = np.zeros((3, len(texts)))
-        for rows, parts in in_pieces(texts):
+        for rows, parts in in_groups(texts):
             lowered = [part.lower() for part in parts]
             codes, starts = code_points(lowered)
             kinds = classes[codes]

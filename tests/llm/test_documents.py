@@ -136,6 +136,30 @@ def test_separately_edited_copies_stay_with_their_original(spark):
             assert row["group_id"] == start
 
 
+def test_groups_are_those_of_all_pairs(spark):
+    """Copies on either side of the least similarity, some of them edited again: every link counts, however it is found."""
+    draw = random.Random(8)
+    texts = []
+    for changes in (2, 9, 12, 14):
+        copies = [draw.choices(VOCABULARY, k=300)]
+        for _ in range(120):
+            copy = list(copies[0] if draw.random() < 0.8 else draw.choice(copies))
+            for at in draw.sample(range(300), changes):
+                copy[at] = draw.choice(VOCABULARY)
+            copies.append(copy)
+        texts += [" ".join(copy) for copy in copies]
+    elements, owner = shingles(texts)
+    sets = [set(elements[owner == i].tolist()) for i in range(len(texts))]
+    first = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if len(one & sets[j]) >= 0.8 * len(one | sets[j]) and first[i] != first[j]:
+                low, high = sorted((first[i], first[j]))
+                first = [low if x == high else x for x in first]
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in groups} == dict(enumerate(first)) and 20 < len(set(first)) < 400
+
+
 def test_fingerprints_tell_equal_and_edited_texts(spark):
     old = "\n".join(f"Paragraph {i} says this and that. And more." for i in range(40))
     new = old.replace("Paragraph 7 says", "Paragraph 7 said")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from spotcat.llm import queries
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
 from spotcat.llm.language_model import count_pairs, cross_entropy_difference, learn_models
-from spotcat.llm.quality import learn_quality, quality, tree_rules
-from spotcat.llm.text import PIECE, cut, words
+from spotcat.llm.quality import learn_quality, quality, statistics, tree_rules
+from spotcat.llm.text import in_groups, words
 from spotcat.llm.toxicity import Lexicon, Matcher, context_weight, evidence, learn_lexicon, learn_toxicity, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, toxicity string"
@@ -27,10 +28,18 @@ def docs(spark):
     return spark.createDataFrame(rows + odd, SCHEMA)
 
 
-def test_long_texts_are_cut_after_white_space_and_kept_whole():
-    text = "word " * 500_000
-    parts = list(cut(text))
-    assert "".join(parts) == text and max(map(len, parts)) <= PIECE and all(part.endswith(" ") for part in parts[:-1])
+def test_texts_are_grouped_whole():
+    texts = ["word " * 500_000, None, "", "a", "b" * 9]
+    groups = [(rows.tolist(), parts) for rows, parts in in_groups(texts, 8)]
+    assert groups == [([0], texts[:1]), ([1, 2, 3], ["", "", "a"]), ([4], texts[4:])]
+
+
+def test_statistics_of_long_texts_do_not_depend_on_the_group_size(monkeypatch):
+    texts = pd.Series(["one two three! " * 200_000, "short", None])
+    found = statistics(texts)
+    assert found["distinct_words"][0] == 3 / 600_000
+    monkeypatch.setattr(in_groups, "__defaults__", (1000,))
+    assert found.equals(statistics(texts))
 
 
 def test_equal_words_have_equal_hashes_wherever_they_are():
