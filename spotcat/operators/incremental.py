@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from spotcat.schemas import FULL_KEY
 
 
+def latest_units(rows: DataFrame, label: str = "batch", unit: str = "pull_id",
+                 order: Sequence[str] = ("fetched_at", "pull_id")) -> DataFrame:
+    """For each label the latest unit that has it, with the columns that order units."""
+    first, *rest = order
+    # Hash-aggregate the big input down to one row per (label, unit) first; the
+    # struct ordering (which needs a sort-based aggregate) then runs on that small result.
+    per_unit = rows.where(F.col(label).isNotNull()).groupBy(label, unit, *[c for c in rest if c != unit]).agg(
+        F.max(first).alias(first))
+    latest = per_unit.groupBy(label).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_latest"))
+    return latest.select(label, "_latest.*")
+
+
 def keep_latest_batch(rows: DataFrame, label: str = "batch", unit: str = "pull_id",
                       order: Sequence[str] = ("fetched_at", "pull_id"),
                       among: DataFrame | None = None) -> DataFrame:
@@ -24,14 +36,7 @@ def keep_latest_batch(rows: DataFrame, label: str = "batch", unit: str = "pull_i
     ``among`` names all landed rows when ``rows`` are only the valid ones: a
     unit replaces earlier ones under its label even if none of its rows is valid.
     """
-    first, *rest = order
-    # Hash-aggregate the big input down to one row per (label, unit) first; the
-    # struct ordering (which needs a sort-based aggregate) then runs on that small result.
-    per_unit = (rows if among is None else among).groupBy(label, unit, *[c for c in rest if c != unit]).agg(
-        F.max(first).alias(first))
-    latest = (per_unit.groupBy(label)
-              .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_latest"))
-              .select(label, F.col(f"_latest.{unit}").alias(unit)))
+    latest = latest_units(rows if among is None else among, label, unit, order)
     return rows.join(latest, [label, unit], "left_semi")
 
 

@@ -30,6 +30,7 @@ from spotcat.operators.filters import filter_lookback, matches_name
 from spotcat.operators.incremental import (
     first_load_wins,
     latest_load,
+    latest_units,
     new_rows,
     replace_stored_keys,
     split_contradictions,
@@ -64,6 +65,8 @@ from spotcat.sources.warehouse import append_rows, latest_published, make_curren
 
 AWS_LANDED_SCHEMA = T.StructType([*SPOT_TABLE.fields, T.StructField("pull_id", T.LongType()),
                                   T.StructField("batch", T.StringType())])
+AWS_LABELS = T.StructType([T.StructField("batch", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+                           T.StructField("pull_id", T.LongType())])
 AZURE_LANDED_SCHEMA = T.StructType([*SPOT_TABLE.fields, T.StructField("fetch_id", T.LongType()),
                                     T.StructField("batch", T.StringType())])
 AWS_SPECS_LANDED = T.StructType([*SPEC_TABLE.fields,
@@ -129,11 +132,29 @@ def _quarantine(df: DataFrame, path: str) -> None:
 
 # -- ingest --------------------------------------------------------------------------------------
 def ingest_aws_spot(p: PricePipeline, ws: Workspace) -> DataFrame:
-    """Land valid AWS spot rows per batch label; a re-landed label replaces the earlier batch."""
-    _quarantine(p.aws_spot_checked, ws.quarantine("aws_spot_history"))
-    land_batches(p.aws_spot_landed, ws.landing("aws_spot"))
-    return read_landed(p.spark, ws.landing("aws_spot"), AWS_LANDED_SCHEMA).select(
-        *AWS_LANDED_COLUMNS)
+    """Land valid AWS spot rows per batch label; a re-landed label replaces the earlier batch.
+
+    A register notes the latest pull of every label, also of those whose pull had no valid row: such a
+    pull empties its label. A pull older than the registered one changes nothing. The history is parsed once.
+    """
+    checked = materialize(p.aws_spot_checked, "checked_history")
+    _quarantine(checked, ws.quarantine("aws_spot_history"))
+    pulls = latest_units(checked)
+    known = existing(p.spark, ws.landing("aws_labels"), AWS_LABELS)
+    if known is not None:
+        newest = latest_units(known.unionByName(pulls))
+        pulls = pulls.join(newest, pulls.columns, "left_semi")
+    pulls = materialize(pulls, "pulls")
+    land_batches(valid_rows(checked).join(pulls, ["batch", "pull_id"], "left_semi").select(*AWS_LANDED_COLUMNS), ws.landing("aws_spot"))
+    append_rows(pulls, ws.landing("aws_labels"))
+    return landed_aws_spot(p.spark, ws)
+
+
+def landed_aws_spot(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The landed AWS rows of each label's latest pull."""
+    rows = read_landed(spark, ws.landing("aws_spot"), AWS_LANDED_SCHEMA).select(*AWS_LANDED_COLUMNS)
+    pulls = latest_units(spark.read.schema(AWS_LABELS).parquet(ws.landing("aws_labels")))
+    return rows.join(pulls, ["batch", "pull_id"], "left_semi").select(*AWS_LANDED_COLUMNS)
 
 
 def ingest_aws_specs(p: PricePipeline, ws: Workspace) -> DataFrame:
@@ -194,7 +215,7 @@ def migrate_warehouse_raw(p: PricePipeline, ws: Workspace) -> DataFrame:
 
 def landed_spot(spark: SparkSession, ws: Workspace) -> DataFrame:
     """All landed spot rows of both providers in the six-column layout."""
-    aws = read_landed(spark, ws.landing("aws_spot"), AWS_LANDED_SCHEMA).select(*SPOT_COLUMNS)
+    aws = landed_aws_spot(spark, ws).select(*SPOT_COLUMNS)
     azure = read_landed(spark, ws.landing("azure_spot"), AZURE_LANDED_SCHEMA).select(*SPOT_COLUMNS)
     return aws.unionByName(azure)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spotcat.plans import jobs
 from spotcat.plans.jobs import Workspace
 from spotcat.plans.pipeline import PricePipeline
+from spotcat.schemas import AWS_SPOT_HISTORY
 from spotcat.streaming import jobs as stream
 
 
@@ -129,3 +130,24 @@ def test_scanned_files_trace_rows_to_their_batch(spark, small):
     bad = scanned.where(F.col("source_file").isNull()
                         | ~F.col("source_file").contains(F.concat(F.lit("batch="), F.col("batch"))))
     assert bad.count() == 0
+
+
+def test_a_later_pull_without_valid_rows_empties_its_label(spark, small, tmp_path):
+    """The later pull's prices are made unreadable for this test."""
+    root, history = str(tmp_path / "lasting"), spark.read.schema(AWS_SPOT_HISTORY).parquet(f"{small}/aws_spot_history.parquet")
+    pull = history.groupBy("pull_id").count().orderBy(F.desc("count")).first()["pull_id"]
+    first = history.where(F.col("pull_id") == pull)
+    later = first.withColumns({"pull_id": F.lit(10**9), "fetched_at": F.col("fetched_at") + F.expr("INTERVAL 1 DAY"), "SpotPrice": F.lit("n/a")})
+    folders = {}
+    for name, rows in {"first": first, "later": later, "both": first.union(later)}.items():
+        folders[name] = str(tmp_path / name)
+        rows.write.parquet(f"{folders[name]}/aws_spot_history.parquet")
+
+    def landed(folder, root):
+        return jobs.ingest_aws_spot(PricePipeline(spark, folders[folder]), Workspace(root))
+
+    assert landed("first", root).count() > 0
+    assert landed("later", root).count() == 0
+    # The earlier pull does not come back, and landing all at once ends alike.
+    assert landed("first", root).count() == 0
+    assert landed("both", str(tmp_path / "fresh")).count() == 0
