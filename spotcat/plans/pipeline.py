@@ -10,6 +10,7 @@ DataFrames to storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,10 @@ class PricePipeline:
     """
 
     def __init__(self, spark: SparkSession, folder: str, location: str = "homewest",
-                 regions: Sequence[str] | None = None, skus: Sequence[str] | None = None):
+                 regions: Sequence[str] | None = None, skus: Sequence[str] | None = None,
+                 since: datetime | None = None, before: datetime | None = None):
         self.spark = spark
-        self.src = SourceTables(spark, folder)
+        self.src = SourceTables(spark, folder, since, before)
         self.location = location
         self.regions = regions
         self.skus = skus

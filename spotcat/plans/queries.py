@@ -20,6 +20,7 @@ from spotcat.operators.normalize import page_items
 from spotcat.plans import jobs
 from spotcat.plans.jobs import Workspace
 from spotcat.plans.pipeline import PricePipeline
+from spotcat.plans.scheduled import scheduled_refreshes
 from spotcat.schemas import SPOT_COLUMNS
 from spotcat.sources.responses import API_RESPONSES, read_response_files
 from spotcat.sources.tables import scan_landed_files
@@ -446,6 +447,12 @@ def publish_clean_catalog_job(spark: SparkSession, folder: str, **deployment) ->
     return jobs.publish_clean_catalog(p, ws)
 
 
+def run_scheduled_refreshes_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All monthly refreshes that are due, with what each one stored and published."""
+    ws = Workspace(root) if root else Workspace.fresh(spark, "run_scheduled_refreshes")
+    return scheduled_refreshes(spark, folder, ws)
+
+
 def catalog_from_responses_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A price catalog from the raw API responses of a folder."""
     ws = Workspace(root) if root else Workspace.fresh(spark, "catalog_from_responses")

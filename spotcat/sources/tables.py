@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,13 @@ from spotcat.schemas import SOURCE_SCHEMAS
 from spotcat.session import spread
 
 
+#: When a row of each table arrived, and whether later rows come on top of earlier ones instead of replacing them.
+ARRIVAL = {
+    "aws_spot_history": ("fetched_at", True), "azure_price_pages": ("landed_at", True),
+    "aws_instance_types": ("snapshot_at", False), "azure_vm_sizes": ("fetched_at", False), "on_demand_list": ("list_date", False),
+}
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the declared schema of that table."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -21,14 +29,27 @@ class SourceTables:
 
     The three growing tables are spread over the session's parallelism when
     stored in fewer splits than that (see :func:`spotcat.session.spread`).
+    With ``before``, only what had arrived by then is seen; with ``since``, of
+    pulls and pages only those that arrived from then on. Both have a time zone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, since: datetime | None = None, before: datetime | None = None):
         self.spark = spark
         self.folder = folder
+        self.since = since
+        self.before = before
 
     def _read(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.folder, name)
+        rows = read_source(self.spark, self.folder, name)
+        if name not in ARRIVAL:
+            return rows
+        arrived, growing = ARRIVAL[name]
+        at = F.timestamp_micros(F.unix_date(arrived).cast("long") * 86_400_000_000) if arrived == "list_date" else F.col(arrived)
+        if self.before is not None:
+            rows = rows.where(at < F.lit(self.before))
+        if self.since is not None and growing:
+            rows = rows.where(at >= F.lit(self.since))
+        return rows
 
     @cached_property
     def aws_spot_history(self) -> DataFrame:
