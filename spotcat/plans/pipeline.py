@@ -73,9 +73,9 @@ class PricePipeline:
     def aws_spot_landed_with_time(self) -> DataFrame:
         """Valid AWS rows left in the landing area (the latest pull under each label).
 
-        The latest pulls come from a scan of the label columns alone.
+        The latest pulls come from a scan of the label columns alone, as they are stored.
         """
-        labels = self.aws_spot_checked.select("batch", "pull_id", "fetched_at")
+        labels = normalize_aws_spot(self.src.as_stored("aws_spot_history")).select("batch", "pull_id", "fetched_at")
         return keep_latest_batch(self.aws_spot_all_pulls, among=labels)
 
     @cached_property

@@ -39,7 +39,8 @@ class SourceTables:
         self.since = since
         self.before = before
 
-    def _read(self, name: str) -> DataFrame:
+    def as_stored(self, name: str) -> DataFrame:
+        """The table's rows that have arrived, in the partitions they are stored in."""
         rows = read_source(self.spark, self.folder, name)
         if name not in ARRIVAL:
             return rows
@@ -53,27 +54,27 @@ class SourceTables:
 
     @cached_property
     def aws_spot_history(self) -> DataFrame:
-        return spread(self._read("aws_spot_history"), "pull_id", "Timestamp")
+        return spread(self.as_stored("aws_spot_history"), "pull_id", "Timestamp")
 
     @cached_property
     def azure_price_pages(self) -> DataFrame:
-        return spread(self._read("azure_price_pages"), "page_id")
+        return spread(self.as_stored("azure_price_pages"), "page_id")
 
     @cached_property
     def raw_spot_prices(self) -> DataFrame:
-        return spread(self._read("raw_spot_prices"), "time_stamp")
+        return spread(self.as_stored("raw_spot_prices"), "time_stamp")
 
     @cached_property
     def aws_instance_types(self) -> DataFrame:
-        return self._read("aws_instance_types")
+        return self.as_stored("aws_instance_types")
 
     @cached_property
     def on_demand_list(self) -> DataFrame:
-        return self._read("on_demand_list")
+        return self.as_stored("on_demand_list")
 
     @cached_property
     def azure_vm_sizes(self) -> DataFrame:
-        return self._read("azure_vm_sizes")
+        return self.as_stored("azure_vm_sizes")
 
 
 def scan_landed_files(spark: SparkSession, prefix: str, name_glob: str = "*spot_prices*",
