@@ -21,6 +21,7 @@ from spotcat.plans import jobs
 from spotcat.plans.jobs import Workspace
 from spotcat.plans.pipeline import PricePipeline
 from spotcat.plans.scheduled import scheduled_refreshes
+from spotcat.plans.updates import update_catalog
 from spotcat.schemas import SPOT_COLUMNS
 from spotcat.sources.responses import API_RESPONSES, read_response_files
 from spotcat.sources.tables import scan_landed_files
@@ -453,6 +454,12 @@ def run_scheduled_refreshes_job(spark: SparkSession, folder: str, root: str | No
     return scheduled_refreshes(spark, folder, ws)
 
 
+def update_catalog_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The catalog rows that an update with the latest data changed."""
+    ws = Workspace(root) if root else Workspace.fresh(spark, "update_catalog")
+    return update_catalog(spark, folder, ws)
+
+
 def catalog_from_responses_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A price catalog from the raw API responses of a folder."""
     ws = Workspace(root) if root else Workspace.fresh(spark, "catalog_from_responses")
