@@ -352,7 +352,10 @@ def build_price_catalog(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
-    """Ingest, load, build, check and publish over all landed data; returns the published catalog."""
+    """Ingest, load, build, check and publish over all landed data.
+
+    Returns the catalog that this run built, also where a failed check kept it from being published.
+    """
     p = PricePipeline(spark, folder)
     ingest_aws(p, ws)
     ingest_azure(p, ws)
@@ -361,7 +364,8 @@ def refresh_all(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
     load_raw_tables(spark, ws)
     build_models(spark, ws)
     report = run_quality_checks(spark, ws)
-    return publish_catalog_version(spark, ws, report)
+    publish_catalog_version(spark, ws, report)
+    return built_catalog(spark, ws)
 
 
 def latest_spec_snapshot(spark: SparkSession, p: PricePipeline, ws: Workspace) -> DataFrame:

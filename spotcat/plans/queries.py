@@ -19,10 +19,12 @@ from spotcat.operators.incremental import new_rows
 from spotcat.operators.normalize import page_items
 from spotcat.plans import jobs
 from spotcat.plans.jobs import Workspace
+from spotcat.plans.models import model_summaries
 from spotcat.plans.pipeline import PricePipeline
 from spotcat.plans.scheduled import scheduled_refreshes
 from spotcat.plans.updates import update_catalog
 from spotcat.schemas import SPOT_COLUMNS
+from spotcat.session import new_run_dir
 from spotcat.sources.responses import API_RESPONSES, read_response_files
 from spotcat.sources.tables import scan_landed_files
 
@@ -460,6 +462,11 @@ def update_catalog_job(spark: SparkSession, folder: str, root: str | None = None
     return update_catalog(spark, folder, ws)
 
 
+def sql_over_models_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What the same SQL over the published models tells before and after the latest data is published."""
+    return model_summaries(spark, folder, root or new_run_dir(spark, "models"))
+
+
 def catalog_from_responses_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A price catalog from the raw API responses of a folder."""
     ws = Workspace(root) if root else Workspace.fresh(spark, "catalog_from_responses")
