@@ -733,5 +733,5 @@ def oracle_queries() -> dict[str, str]:
     gated = (f"SELECT * FROM catalog WHERE NOT EXISTS "
              f"(SELECT 1 FROM ({_quality_report_sql()}) WHERE should_error)")
     finals = {**_FINAL, **_MORE, "run_quality_checks": _quality_report_sql(),
-              "publish_catalog_version": gated, "refresh_all": gated}
+              "publish_catalog_version": gated, "refresh_all": _FINAL["build_price_catalog"]}
     return {name: PIPELINE_SQL + final for name, final in finals.items()}
