@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from spotcat.llm import queries
 from spotcat.llm.bpe import codec, decoded, encode_documents, halves
 from spotcat.llm.fingerprints import compare_edits, digest, edited_paragraphs, fingerprint, likeness, merkle_tree, with_next_text
 from spotcat.llm.near_duplicates import near_duplicate_groups, shingles, signatures
