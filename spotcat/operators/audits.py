@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotcat.functions import (
@@ -144,6 +144,45 @@ def azure_page_chain_check(pages: DataFrame) -> DataFrame:
         "max_page_no")
 
 
+def uncovered(windows: DataFrame, keys: list[str], until: datetime) -> DataFrame:
+    """The longest stretches before ``until`` that no window ``start`` to ``end`` of the same ``keys`` covers.
+
+    They begin with the earliest start of their keys; windows that touch leave no gap between them.
+    """
+    opening = windows.groupBy(*keys).agg(F.min("start").alias("start")).withColumn("end", F.col("start"))
+    # Windows without length cover nothing and must not cut a gap in two.
+    cover = windows.where("end > start").unionByName(opening).distinct()
+    so_far = Window.partitionBy(*keys).orderBy("start", "end")
+    last = F.lit(until)
+    gaps = cover.select(*keys, F.max("end").over(so_far).alias("gap_start"),
+                        F.least(F.coalesce(F.lead("start").over(so_far), last), last).alias("gap_end"))
+    return gaps.where("gap_start < gap_end")
+
+
+def collection_gaps(history: DataFrame, pages: DataFrame, as_of: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Times for which no complete price pull exists, per AWS zone and per Azure region and SKU.
+
+    AWS pulls cover the window that they asked for. An Azure request whose pages form a complete chain
+    covers the UTC day of each page. Only the distinct windows and days are put in order.
+    """
+    pulls = history.where(F.col("AvailabilityZone").isNotNull()).select(
+        F.lit("AWS").alias("provider"), F.col("AvailabilityZone").alias("az"), F.lit(None).cast("string").alias("sku"),
+        F.col("window_start").alias("start"), F.col("window_end").alias("end")).distinct()
+    day = F.floor(F.unix_micros("fetched_at") / MICROS_PER_DAY)
+    seen = pages.select("fetch_id", "region", "sku", day.alias("day")).distinct()
+    broken = azure_page_chain_check(pages).select("fetch_id", F.lit(True).alias("broken")).distinct()
+
+    def midnight(number: Column) -> Column:
+        return F.timestamp_micros((number * MICROS_PER_DAY).cast("bigint"))
+
+    days = seen.join(broken, "fetch_id", "left").select(
+        F.lit("Azure").alias("provider"), F.col("region").alias("az"), "sku", midnight(F.col("day")).alias("start"),
+        midnight(F.col("day") + F.when(F.col("broken"), 0).otherwise(1)).alias("end")).distinct()
+    whole_days = as_of.astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    keys = ["provider", "az", "sku"]
+    return uncovered(pulls, keys, as_of).unionByName(uncovered(days, keys, whole_days))
+
+
 def batch_labels(history: DataFrame, pages: DataFrame) -> DataFrame:
     """The landing label of every AWS pull and Azure request, with its row count."""
     per_zone = history.groupBy("pull_id", "AvailabilityZone").agg(

@@ -180,18 +180,18 @@ def normalize_azure_specs(sizes: DataFrame, location: str | None = "homewest") -
 LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def migrate_legacy_spot(raw: DataFrame) -> DataFrame:
-    """Legacy warehouse rows (bound by position) to the typed spot layout.
+def migrate_legacy_spot(raw: DataFrame, *more: str) -> DataFrame:
+    """Legacy warehouse rows (bound by position) to the typed spot layout; columns ``more`` follow it unchanged.
 
     Single-precision prices are rounded half-up to six decimals; text times are
     read as zone-less wall clocks. Rows whose time does not parse are rejected.
     """
-    bound = raw.toDF(*SPOT_COLUMNS)
+    bound = raw.toDF(*SPOT_COLUMNS, *more)
     ts = F.when(F.col("time_stamp").rlike(LEGACY_TIME_PATTERN),
                 F.col("time_stamp").try_cast("timestamp_ntz"))
     return bound.select(
         "az", "instance_type", "prod_desc", F.col("spot_price").cast(PRICE).alias("spot_price"),
-        ts.alias("time_stamp"), "provider",
+        ts.alias("time_stamp"), "provider", *more,
         F.when(ts.isNull(), F.lit(BAD_TIME)).alias(REASON))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from spotcat.operators.incremental import (
 )
 from spotcat.operators.normalize import (
     REASON,
+    migrate_legacy_spot,
     normalize_aws_specs,
     normalize_aws_spot,
     normalize_azure_specs,
@@ -59,6 +61,7 @@ from spotcat.schemas import (
     SPOT_TABLE,
 )
 from spotcat.session import materialize, new_run_dir
+from spotcat.sources.files import files_named, read_files_by_position
 from spotcat.sources.landing import land_batches, land_snapshot, read_landed
 from spotcat.sources.responses import ARRAYS, exact_price, judged_responses
 from spotcat.sources.warehouse import append_rows, latest_published, make_current, publish_version
@@ -389,6 +392,21 @@ def reload_price_batches(p: PricePipeline, ws: Workspace, pattern: str = "*spot_
     return p.spark.read.schema(SPOT_TABLE).parquet(publish_version(replace_stored_keys(stored, reloaded), versions))
 
 
+def load_price_files(spark: SparkSession, folders: Sequence[str], ws: Workspace, pattern: str = "*spot_prices*") -> DataFrame:
+    """Load the price files in ``folders`` whose name matches as the raw spot table, with each row's ``source_file``.
+
+    Columns are bound by position, whatever each file calls them. Rows whose time does not parse go to the
+    quarantine; copies stay. Without a matching file the table has no rows.
+    """
+    table = T.StructType([*SPOT_TABLE.fields, T.StructField("source_file", T.StringType())])
+    files = read_files_by_position(spark, files_named(spark, folders, pattern), SPOT_COLUMNS)
+    empty = spark.createDataFrame([], T.StructType([*table.fields, T.StructField(REASON, T.StringType())]))
+    checked = reduce(DataFrame.unionByName, [migrate_legacy_spot(rows.withColumn("time_stamp", F.col("time_stamp").cast("string")), "source_file") for rows in files], empty)
+    _quarantine(checked, ws.quarantine("price_files"))
+    valid_rows(checked).write.mode("overwrite").parquet(ws.raw("price_files"))
+    return spark.read.schema(table).parquet(ws.raw("price_files"))
+
+
 def publish_clean_catalog(p: PricePipeline, ws: Workspace) -> DataFrame:
     """Publish the catalog built from the raw rows that don't contradict each other.
 

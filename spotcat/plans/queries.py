@@ -15,6 +15,7 @@ from spotcat.functions import unit_order_key
 from spotcat.operators import audits, insights, planning, series, sketches, specs
 from spotcat.operators.checks import check_not_null, check_unique, check_unique_key
 from spotcat.operators.filters import filter_aws_offers, filter_lookback
+from spotcat.operators.forecast import forecast_spot_price as price_forecast
 from spotcat.operators.incremental import new_rows
 from spotcat.operators.normalize import page_items
 from spotcat.plans import jobs
@@ -251,6 +252,11 @@ def spec_changes(spark: SparkSession, folder: str) -> DataFrame:
     return specs.spec_changes(PricePipeline(spark, folder).spec_snapshots)
 
 
+def forecast_spot_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prices of every AWS series for the month after the stored history."""
+    return price_forecast(PricePipeline(spark, folder).observations)
+
+
 # -- audits --------------------------------------------------------------------------------------
 def unmatched_types(spark: SparkSession, folder: str) -> DataFrame:
     p = PricePipeline(spark, folder)
@@ -278,6 +284,11 @@ def azure_page_chain_check(spark: SparkSession, folder: str) -> DataFrame:
     return audits.azure_page_chain_check(PricePipeline(spark, folder).src.azure_price_pages)
 
 
+def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    src = PricePipeline(spark, folder).src
+    return audits.collection_gaps(src.aws_spot_history, src.azure_price_pages)
+
+
 def batch_labels(spark: SparkSession, folder: str) -> DataFrame:
     src = PricePipeline(spark, folder).src
     return audits.batch_labels(src.aws_spot_history, src.azure_price_pages)
