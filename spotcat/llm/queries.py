@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotcat.llm.bpe import encode_documents
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
-from spotcat.llm.language_model import cross_entropy_difference, learn_models
+from spotcat.llm.language_model import cross_entropy_difference
 from spotcat.llm.near_duplicates import near_duplicate_groups
 from spotcat.llm.packing import pack, tokenized_pieces
 from spotcat.llm.quality import learn_quality, quality
@@ -99,8 +99,8 @@ def documents_like_good_ones(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of good documents expects each document than a model of them all."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    models = learn_models(docs.select("doc_id", "text").join(good, "doc_id", "left"))
-    return cross_entropy_difference(docs.select("doc_id", "text"), "text", models).select("doc_id", "found.*")
+    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    return cross_entropy_difference(marked).select("doc_id", "found.*")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

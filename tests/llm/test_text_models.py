@@ -1,6 +1,9 @@
 """Language, toxicity, quality and language-model scores on small texts made up for these tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from spotcat.llm import queries
 from spotcat.llm.labels import fold, labelled_sample
 from spotcat.llm.language import identify_language, learn_languages
-from spotcat.llm.language_model import count_pairs, cross_entropy_difference, learn_models
+from spotcat.llm.language_model import ADDED, PRIOR, cross_entropy_difference
 from spotcat.llm.quality import learn_quality, quality, statistics, tree_rules
 from spotcat.llm.text import in_groups, words
 from spotcat.llm.toxicity import Lexicon, Matcher, context_weight, evidence, learn_lexicon, learn_toxicity, toxicity
@@ -154,19 +157,42 @@ def test_samples_are_bounded_and_keep_null_texts(spark, docs):
     assert spark.range(1).select(fold(F.lit(123), 5).alias("x")).first()["x"] == 0x884863D2 % 5
 
 
-@pytest.mark.parametrize("common", [1, 50, 1 << 20])
-def test_target_like_texts_score_higher(spark, docs, common):
-    models = learn_models(docs.withColumn("target", F.col("lang") == "de"), common)
-    found = cross_entropy_difference(docs, "text", models, "m").where("doc_id < 900").collect()
-    assert min(r["m"]["score"] for r in found if r["lang"] == "de") > max(r["m"]["score"] for r in found if r["lang"] == "en")
-    empty = cross_entropy_difference(docs.where("text is null or text = ''"), "text", models, "m").collect()
-    assert {tuple(r["m"]) for r in empty} == {(0, 0.0, 0.0, 0.0)}
+@pytest.mark.parametrize("frequent", [0, 5, 1024])
+def test_losses_equal_those_counted_one_by_one(spark, docs, frequent):
+    marked = docs.withColumn("target", F.when(F.col("lang").isNotNull(), F.col("lang") == "de"))
+    found = cross_entropy_difference(marked, name="m", most=frequent)
+    assert found.columns == ["doc_id", "lang", "toxicity", "m"]
+    texts = [(r.doc_id, re.findall(r"\w+", (r.text or "").lower()), bool(r.target)) for r in marked.collect()]
+    single, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for _, text, target in texts:
+        for model in (0, 1) if target else (1,):
+            single[model].update(text)
+            pairs[model].update(zip(text, text[1:]))
 
+    def loss(text, model):
+        total = 0.0
+        for i, word in enumerate(text):
+            share = (single[model][word] + ADDED) / (single[model].total() + ADDED * len(single[1]))
+            joint, context = (pairs[model][text[i - 1], word], single[model][text[i - 1]]) if i else (0, 0)
+            total -= math.log((joint + PRIOR * share) / (context + PRIOR))
+        return total / max(len(text), 1)
 
-def test_pairs_of_a_large_vocabulary_keep_their_own_counts(spark):
-    texts = spark.range(3000).select(F.expr("concat_ws(' ', transform(sequence(1, 1000), i -> concat('w', id * 1000 + i)))").alias("text"), F.lit(None).cast("boolean").alias("target"))
-    counts = count_pairs(texts).agg(F.count("*"), F.max("background")).first()
-    assert tuple(counts) == (3_000_000, 1)
+    def order(row):
+        return str(row[0]), row[1:]
+
+    want = sorted(((i, len(text), loss(text, 0), loss(text, 1)) for i, text, _ in texts), key=order)
+    got = sorted(((r.doc_id, r.m.words, r.m.target_loss, r.m.background_loss) for r in found.collect()), key=order)
+    assert [x[:2] for x in got] == [x[:2] for x in want]
+    assert max(abs(a - b) for x, y in zip(got, want, strict=True) for a, b in zip(x[2:], y[2:], strict=True)) < 1e-9
+
+
+def test_target_like_texts_score_higher(spark, docs):
+    found = cross_entropy_difference(docs.withColumn("target", F.col("lang") == "de"), name="m").where("doc_id < 900").collect()
+    assert min(r.m.score for r in found if r.lang == "de") > max(r.m.score for r in found if r.lang == "en")
+
+
+def test_language_models_of_an_empty_table(spark, docs):
+    assert cross_entropy_difference(docs.limit(0).withColumn("target", F.lit(True))).count() == 0
 
 
 def test_all_good_documents_are_counted(spark, tmp_path, monkeypatch):
