@@ -150,7 +150,7 @@ def score_frequent(known: Frequent, buckets: int) -> Callable[[Iterator[pa.Recor
             if held:
                 yield from packed(held, first, batch.schema.field("kept").type)
             ids = np.arange(first, first + size)
-            yield pa.record_batch({"row": ids, "kept": batch["kept"], "words": count, "target": loss[0], "background": loss[1],
+            yield pa.record_batch({"batch": np.full(size, first), "row": np.arange(size, dtype=np.int32), "kept": batch["kept"], "words": count, "target": loss[0], "background": loss[1],
                                    "bucket": (ids % buckets).astype(np.int32), **{c: pa.nulls(size, pa.binary()) for c in PACKED}})
             first += size
 
@@ -162,7 +162,7 @@ def score_frequent(known: Frequent, buckets: int) -> Callable[[Iterator[pa.Recor
         if len(met):
             parts = {c: pa.array([x.tobytes() for x in np.split(column[order], starts[1:])], pa.binary()) for c, column in zip(PACKED, columns, strict=True)}
             none = {"words": pa.nulls(len(met), pa.int64()), "target": pa.nulls(len(met), pa.float64()), "background": pa.nulls(len(met), pa.float64())}
-            yield pa.record_batch({"row": np.full(len(met), first), "kept": pa.nulls(len(met), kept), **none, "bucket": met, **parts})
+            yield pa.record_batch({"batch": np.full(len(met), first), "row": pa.nulls(len(met), pa.int32()), "kept": pa.nulls(len(met), kept), **none, "bucket": met, **parts})
 
     return dealt
 
@@ -172,36 +172,57 @@ PACKED = {"word": np.int64, "before": np.int64, "after": np.int16, "place": np.i
 
 
 def score_rare(known: Frequent) -> Callable[[pa.Table], pa.Table]:
-    """Counts and scores the words of one bucket; rows of documents pass through."""
+    """Counts and scores the words of one bucket; returns one row of packed sums for each batch of texts that they come from.
+
+    Rows of documents pass through.
+    """
 
     def scored(table: pa.Table) -> pa.Table:
-        names = ["row", "kept", "words", "target", "background"]
         filled = table["word"].is_valid()
-        documents, blobs = table.filter(pa.compute.invert(filled)).select(names), table.filter(filled)
+        documents, blobs = table.filter(pa.compute.invert(filled)), table.filter(filled)
+        passed = documents.select(["batch", "row", "kept", "words", "target", "background"]).append_column("sums", pa.nulls(len(documents), pa.binary()))
         if not len(blobs):
-            return documents
+            return passed
         word, before, after, place = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in blobs[c]]) for c, kind in PACKED.items())
-        sizes = [len(x.as_buffer()) // 8 for x in blobs["word"]]
-        row, target = np.repeat(blobs["row"].to_numpy(), sizes) + (place >> 1), place & 1
+        batches, number = np.unique(blobs["batch"].to_numpy(), return_inverse=True)
+        batch, target = np.repeat(number, [len(x.as_buffer()) // 8 for x in blobs["word"]]), place & 1
         _, own = np.unique(word, return_inverse=True)
         _, pair = np.unique(word ^ before << 1, return_inverse=True)
         follows, next_to = after != END, after >= 0
         _, later = np.unique(own[next_to] * (len(known.words) + 1) + after[next_to], return_inverse=True)
-        rows, at = np.unique(row, return_inverse=True)
-        losses = []
-        for model, weight in enumerate((target, np.ones(len(word)))):
+        rows, at = np.unique(batch << 32 | place >> 1, return_inverse=True)
+        sums = np.zeros(len(rows), SUMS)
+        sums["row"] = rows & 0xFFFFFFFF
+        for model, weight in (("target", target), ("background", np.ones(len(word)))):
+            i = SUMS.names.index(model) - 1
             count = np.bincount(own, weight)[own]
             joint = np.where(before == 0, 0, np.bincount(pair, weight)[pair])
-            loss = np.where(follows, np.log(count + PRIOR), 0) - np.log(joint + PRIOR * known.share(count, model))
+            loss = np.where(follows, np.log(count + PRIOR), 0) - np.log(joint + PRIOR * known.share(count, i))
             if next_to.any():
-                loss[next_to] -= np.log(np.bincount(later, weight[next_to])[later] + PRIOR * known.share(known.counts[model][after[next_to]], model))
-            losses.append(np.bincount(at, loss))
-        sums = pa.table({"row": rows, "kept": pa.nulls(len(rows), table.schema.field("kept").type), "words": np.zeros(len(rows), np.int64), "target": losses[0], "background": losses[1]})
-        return pa.concat_tables([documents, sums.cast(documents.schema)])
+                loss[next_to] -= np.log(np.bincount(later, weight[next_to])[later] + PRIOR * known.share(known.counts[i][after[next_to]], i))
+            sums[model] = np.bincount(at, loss)
+        parts = np.split(sums, np.searchsorted(rows >> 32, np.arange(1, len(batches))))
+        others = {field.name: pa.nulls(len(batches), field.type) for field in passed.schema}
+        packed = pa.table(others | {"batch": batches, "sums": pa.array([x.tobytes() for x in parts], pa.binary())})
+        return pa.concat_tables([passed, packed.cast(passed.schema)])
 
     return scored
 
 
+#: What a bucket adds to the losses of a text. Single precision halves what is sent back.
+SUMS = np.dtype([("row", np.int32), ("target", np.float32), ("background", np.float32)])
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """The documents of one batch with their losses from all buckets."""
+    filled = table["sums"].is_valid()
+    documents = table.filter(pa.compute.invert(filled))
+    sums = np.concatenate([np.zeros(0, SUMS), *[np.frombuffer(x.as_buffer(), SUMS) for x in table.filter(filled)["sums"]]])
+    row = documents["row"].to_numpy()
+    losses = {c: documents[c].to_numpy() + np.bincount(sums["row"], sums[c], len(row))[row] for c in ("target", "background")}
+    return pa.table({"kept": documents["kept"], "words": documents["words"], **losses})
+
+
 def cross_entropy_difference(docs: DataFrame, text: str = "text", target: str = "target", name: str = "found", most: int = FREQUENT) -> DataFrame:
     """``docs`` without text and target, with a column ``name``: ``struct<words, target_loss, background_loss, score>``.
 
@@ -217,10 +238,10 @@ def cross_entropy_difference(docs: DataFrame, text: str = "text", target: str =
     buckets = max(int(known.totals[1]) // BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
     # A struct needs a field even where nothing else is kept.
     whole = docs.select(F.struct(F.lit(True).alias("__whole"), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.col(text).alias("text"), marked)
-    sums = f"row long, kept {whole.schema['kept'].dataType.simpleString()}, words long, target double, background double"
-    dealt = whole.mapInArrow(score_frequent(known, buckets), f"{sums}, bucket int, word binary, before binary, after binary, place binary")
-    losses = dealt.groupBy("bucket").applyInArrow(score_rare(known), sums).groupBy("row").agg(
-        F.first("kept", ignorenulls=True).alias("kept"), *[F.sum(c).alias(c) for c in ("words", "target", "background")])
+    result = f"kept {whole.schema['kept'].dataType.simpleString()}, words long, target double, background double"
+    dealt = whole.mapInArrow(score_frequent(known, buckets), f"batch long, row int, {result}, bucket int, word binary, before binary, after binary, place binary")
+    scored = dealt.groupBy("bucket").applyInArrow(score_rare(known), f"batch long, row int, {result}, sums binary")
+    losses = scored.groupBy("batch").applyInArrow(add_up, result)
     size = F.greatest("words", F.lit(1))
     found = F.struct("words", (F.col("target") / size).alias("target_loss"), (F.col("background") / size).alias("background_loss"),
                      ((F.col("background") - F.col("target")) / size).alias("score"))

@@ -17,10 +17,13 @@ from spotcat.llm.quality import learn_quality, quality
 from spotcat.llm.top_k import top_inner_products
 from spotcat.llm.toxicity import learn_toxicity, toxicity
 from spotcat.llm.url_rules import judge_urls
+from spotcat.operators.catalog import within_rows
 from spotcat.session import materialize
 
 #: Labelled documents that a classifier is fitted to, at most.
 SAMPLE = 20_000
+#: Ids that a join sends to every executor at most, about 100 MB.
+MOST_BROADCAST = 1 << 22
 #: Tokens in a training sequence.
 CAPACITY = 2048
 #: Hosts and paths whose pages are allowed or blocked whatever else their URL says.
@@ -99,7 +102,12 @@ def documents_like_good_ones(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of good documents expects each document than a model of them all."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    texts = docs.select("doc_id", "text")
+    if within_rows(good, MOST_BROADCAST):
+        marked = texts.join(F.broadcast(good), "doc_id", "left")
+    else:
+        # The texts are read several times; their shuffle must not be repeated each time.
+        marked = materialize(texts.join(good, "doc_id", "left"), "marked")
     return cross_entropy_difference(marked).select("doc_id", "found.*")
 
 

@@ -183,7 +183,7 @@ def test_losses_equal_those_counted_one_by_one(spark, docs, frequent):
     want = sorted(((i, len(text), loss(text, 0), loss(text, 1)) for i, text, _ in texts), key=order)
     got = sorted(((r.doc_id, r.m.words, r.m.target_loss, r.m.background_loss) for r in found.collect()), key=order)
     assert [x[:2] for x in got] == [x[:2] for x in want]
-    assert max(abs(a - b) for x, y in zip(got, want, strict=True) for a, b in zip(x[2:], y[2:], strict=True)) < 1e-9
+    assert max(abs(a - b) for x, y in zip(got, want, strict=True) for a, b in zip(x[2:], y[2:], strict=True)) < 1e-6
 
 
 def test_target_like_texts_score_higher(spark, docs):
@@ -195,8 +195,9 @@ def test_language_models_of_an_empty_table(spark, docs):
     assert cross_entropy_difference(docs.limit(0).withColumn("target", F.lit(True))).count() == 0
 
 
-def test_all_good_documents_are_counted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(queries, "SAMPLE", 10)
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_all_good_documents_are_counted(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(queries, "MOST_BROADCAST", broadcast)
     spark.range(200).select(F.col("id").alias("doc_id"), F.expr("concat('word', id, ' tail')").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(200).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
     found = queries.documents_like_good_ones(spark, str(tmp_path)).collect()
