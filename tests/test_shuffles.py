@@ -2,9 +2,10 @@
 
 import re
 
-from spotcat.operators.incremental import merge_new_rows
+from spotcat.operators.checks import FULL_KEY_COLUMNS, Check, quality_report
+from spotcat.operators.incremental import mark_contradictions, merge_new_rows
 from spotcat.operators.normalize import normalize_aws_spot, valid_rows
-from spotcat.schemas import AWS_SPOT_HISTORY, SPOT_TABLE
+from spotcat.schemas import AWS_SPOT_HISTORY, FULL_KEY, SPOT_TABLE
 
 
 def _plan(df) -> str:
@@ -23,3 +24,13 @@ def test_each_text_is_parsed_once_where_only_valid_rows_are_kept(spark):
 def test_a_merge_without_copies_is_one_shuffle(spark):
     table = spark.createDataFrame([], SPOT_TABLE)
     assert len(_shuffles(merge_new_rows(table, table).distinct())) == 1
+
+
+def test_contradictions_take_one_shuffle(spark):
+    assert len(_shuffles(mark_contradictions(spark.createDataFrame([], SPOT_TABLE), FULL_KEY))) == 1
+
+
+def test_all_checks_of_a_table_share_a_shuffle(spark):
+    checks = [Check("m", "not_null", ("time_stamp",)), Check("m", "unique", ("time_stamp", "prod_desc", "az"), "warn"), Check("m", "unique", FULL_KEY_COLUMNS)]
+    report = quality_report({"m": spark.createDataFrame([], SPOT_TABLE)}, checks)
+    assert len({shuffle for shuffle in _shuffles(report) if "hashpartitioning" in shuffle}) == 1
