@@ -44,7 +44,9 @@ def forecast_spot_price(obs: DataFrame, end: datetime = DEFAULT_END, days: int =
     # A series that never changed, or has a single day, has nothing to return from.
     paced = steps.withColumn("kept", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(share, F.lit(0.0)))))
     # Both ways tried on the past: the price stays as it was half a forecast ago, or returns to its level.
+    # Whole weeks would compare equal weekdays, for which any weekly pattern seems to stay.
     half = max(days // 2, 1)
+    half += half % 7 == 0
     stayed = F.abs(F.col("twap") - F.lag("twap", half).over(by_day))
     returned = F.abs(F.col("rest") - F.lag("rest", half).over(by_day) * F.pow("kept", F.lit(half)))
     fitted = paced.withColumns({"stayed": stayed, "returned": returned}).groupBy(*SERIES).agg(
