@@ -20,12 +20,14 @@ from spotcat.operators.series import (
     DEFAULT_END,
     MICROS_PER_SECOND,
     held_hours,
+    holding_intervals,
     micros_between,
     ntz,
     records,
     with_neighbors,
 )
 from spotcat.schemas import PRICE, SERIES
+from spotcat.session import materialize
 
 HOURS_PER_WEEK = 168
 
@@ -51,11 +53,17 @@ def spot_price_seasonality(obs: DataFrame, end: datetime = DEFAULT_END) -> DataF
 
 def midnight_prices(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
     """The price in force at 00:00 UTC of every day before ``end``: the series columns, ``day``, ``spot_price``."""
-    held = held_hours(obs, end)
-    last = F.to_date(F.timestamp_add("HOUR", F.col("_n"), F.col("_h0")))
-    opening = F.to_date(F.timestamp_add("HOUR", F.lit(23), F.col("_h0")))
-    days = held.where(opening <= last).withColumn("day", F.explode(F.sequence(opening, last)))
-    return days.select(*SERIES, "day", "spot_price")
+    until = F.least("until", ntz(end))
+
+    def first_midnight(at):
+        """The date of the first midnight at or after ``at``."""
+        day = F.to_date(at)
+        return F.date_add(day, (at > day.cast("timestamp_ntz")).cast("int"))
+
+    # Out of ``inline``, past which Spark moves no filter, both dates are worked out once per record.
+    days = F.inline(F.array(F.struct(first_midnight(F.col("time_stamp")).alias("opening"), F.date_sub(first_midnight(until), 1).alias("last"))))
+    held = holding_intervals(obs, end).select(*SERIES, "spot_price", days).where("opening <= last")
+    return held.select(*SERIES, F.explode(F.sequence("opening", "last")).alias("day"), "spot_price")
 
 
 #: Machine needs as pairs of vCPUs and GiB of memory.
@@ -77,7 +85,8 @@ def cheapest_offer_for_need(obs: DataFrame, specs: DataFrame, needs: Sequence[tu
     per_size = offers.groupBy("provider", "day", "vpc", "memory").agg(F.min("spot_price").alias("spot_price"))
     lowest = (per_size.select("*", need.alias("need")).select("*", "need.*").where(enough)
               .groupBy("need_vcpu", "need_gib", "provider", "day").agg(F.min("spot_price").alias("spot_price")))
-    return offers.join(lowest, ["provider", "day", "spot_price"]).where(enough).select(
+    # A few rows a day, so the offers themselves are never shuffled.
+    return dimension_join(offers, materialize(lowest, "lowest_prices"), ["provider", "day", "spot_price"], "inner").where(enough).select(
         "need_vcpu", "need_gib", "provider", "day", "az", "instance_type", "prod_desc", "vpc", "memory", "spot_price")
 
 
@@ -88,7 +97,7 @@ def zone_price_correlation(obs: DataFrame, min_days: int = 30, end: datetime = D
     type in heavy use is spread over as many keys as it has days.
     """
     daily = midnight_prices(obs.where(F.col("provider") == "AWS"), end)
-    key = ["instance_type", "prod_desc", "day"]
+    key = ["day", "instance_type", "prod_desc"]
     a = daily.select(*key, F.col("az").alias("az_a"), F.col("spot_price").cast("double").alias("a"))
     b = daily.select(*key, F.col("az").alias("az_b"), F.col("spot_price").cast("double").alias("b"))
     pairs = (a.join(b, key).where(F.col("az_a") < F.col("az_b")).groupBy("instance_type", "prod_desc", "az_a", "az_b")

@@ -1,11 +1,14 @@
 """How often large tables are parsed and shuffled, read from Spark's plans."""
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 from spotcat.operators.checks import FULL_KEY_COLUMNS, Check, quality_report
 from spotcat.operators.incremental import mark_contradictions, merge_new_rows
 from spotcat.operators.normalize import normalize_aws_spot, valid_rows
-from spotcat.schemas import AWS_SPOT_HISTORY, FULL_KEY, SPOT_TABLE
+from spotcat.operators.planning import cheapest_offer_for_need
+from spotcat.schemas import AWS_SPOT_HISTORY, FULL_KEY, OBSERVATION_COLUMNS, SPOT_TABLE
 
 
 def _plan(df) -> str:
@@ -34,3 +37,18 @@ def test_all_checks_of_a_table_share_a_shuffle(spark):
     checks = [Check("m", "not_null", ("time_stamp",)), Check("m", "unique", ("time_stamp", "prod_desc", "az"), "warn"), Check("m", "unique", FULL_KEY_COLUMNS)]
     report = quality_report({"m": spark.createDataFrame([], SPOT_TABLE)}, checks)
     assert len({shuffle for shuffle in _shuffles(report) if "hashpartitioning" in shuffle}) == 1
+
+
+def test_a_merge_sorts_by_time_first(spark):
+    table = spark.createDataFrame([], SPOT_TABLE)
+    assert re.findall(r"Sort \[(\w+)", _plan(merge_new_rows(table, table))) == ["time_stamp"]
+
+
+def test_offers_are_not_shuffled_to_find_the_cheapest(spark):
+    at = dt.datetime(2026, 6, 1, 5)
+    prices = [("AWS", "z", "t", "Linux/UNIX", at, Decimal("0.2")), ("AWS", "y", "t", "Linux/UNIX", at, Decimal("0.1"))]
+    obs = spark.createDataFrame(prices, "provider string, az string, instance_type string, prod_desc string, time_stamp timestamp_ntz, spot_price decimal(18,6)").select(*OBSERVATION_COLUMNS)
+    specs = spark.createDataFrame([("AWS", "t", 2, 4096)], "provider string, instance_type string, vpc int, memory bigint")
+    found = cheapest_offer_for_need(obs, specs, [(2, 4)], dt.datetime(2026, 6, 4))
+    assert [(r["day"].day, r["az"]) for r in found.orderBy("day").collect()] == [(2, "y"), (3, "y")]
+    assert "SortMergeJoin" not in _plan(found)
