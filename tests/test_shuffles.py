@@ -8,6 +8,7 @@ from spotcat.operators.checks import FULL_KEY_COLUMNS, Check, quality_report
 from spotcat.operators.incremental import mark_contradictions, merge_new_rows
 from spotcat.operators.normalize import normalize_aws_spot, valid_rows
 from spotcat.operators.planning import cheapest_offer_for_need
+from spotcat.operators.series import spot_above_list_periods
 from spotcat.schemas import AWS_SPOT_HISTORY, FULL_KEY, OBSERVATION_COLUMNS, SPOT_TABLE
 
 
@@ -52,3 +53,12 @@ def test_offers_are_not_shuffled_to_find_the_cheapest(spark):
     found = cheapest_offer_for_need(obs, specs, [(2, 4)], dt.datetime(2026, 6, 4))
     assert [(r["day"].day, r["az"]) for r in found.orderBy("day").collect()] == [(2, "y"), (3, "y")]
     assert "SortMergeJoin" not in _plan(found)
+
+
+def test_a_run_above_the_list_price_goes_on_over_months_without_a_shuffle_by_type(spark):
+    times = [dt.datetime(2026, 1, 30), dt.datetime(2026, 2, 2), dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 2), dt.datetime(2026, 5, 1)]
+    rows = [("z", "t", "L", at, Decimal(price), Decimal("0.1")) for at, price in zip(times, ["0.2", "0.3", "0.2", "0.05", "0.1"], strict=True)]
+    svod = spark.createDataFrame(rows, "az string, instance_type string, prod_desc string, time_stamp timestamp_ntz, spot_price decimal(18,6), on_demand_price decimal(18,6)")
+    found = spot_above_list_periods(svod)
+    assert sorted(tuple(r)[3:6] for r in found.collect()) == [(times[0], times[3], 3), (times[4], None, 1)]
+    assert "SortMergeJoin" not in _plan(found)
