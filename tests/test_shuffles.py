@@ -40,6 +40,16 @@ def test_all_checks_of_a_table_share_a_shuffle(spark):
     assert len({shuffle for shuffle in _shuffles(report) if "hashpartitioning" in shuffle}) == 1
 
 
+def test_checks_with_nested_keys_count_a_table_in_one_pass(spark):
+    checks = [Check("m", "not_null", ("a",)), Check("m", "unique", ("a",), "warn"), Check("m", "unique", ("b", "a")), Check("m", "unique", ("c",))]
+    rows = [(1, 1, 1), (1, 2, 1), (1, 2, None), (None, 3, None), (None, 3, 4), (2, None, 5), (2, None, 6)]
+    table = spark.createDataFrame(rows, "a int, b int, c int")
+    report = quality_report({"m": table}, checks[:3])
+    assert len([shuffle for shuffle in _shuffles(report) if "hashpartitioning" in shuffle]) == 1
+    found = {r["columns"] + r["check_name"]: (r["failures"], r["should_warn"], r["should_error"]) for r in quality_report({"m": table}, checks).collect()}
+    assert found == {"anot_null": (2, True, True), "aunique": (2, True, False), "b,aunique": (1, True, True), "cunique": (1, True, True)}
+
+
 def test_a_merge_sorts_by_time_first(spark):
     table = spark.createDataFrame([], SPOT_TABLE)
     assert re.findall(r"Sort \[(\w+)", _plan(merge_new_rows(table, table))) == ["time_stamp"]
