@@ -10,11 +10,14 @@ from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotcat.functions import year_month
 from spotcat.operators.catalog import dimension_join
+from spotcat.operators.correlation import correlations, daily_prices
 from spotcat.operators.insights import linux_only
 from spotcat.operators.series import (
     DEFAULT_END,
@@ -51,8 +54,8 @@ def spot_price_seasonality(obs: DataFrame, end: datetime = DEFAULT_END) -> DataF
                         F.rank().over(cheapest).alias("price_rank"))
 
 
-def midnight_prices(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
-    """The price in force at 00:00 UTC of every day before ``end``: the series columns, ``day``, ``spot_price``."""
+def midnight_spans(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
+    """Records in force at some midnight before ``end``, with the first (``opening``) and last day of which this holds."""
     until = F.least("until", ntz(end))
 
     def first_midnight(at):
@@ -62,8 +65,12 @@ def midnight_prices(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
 
     # Out of ``inline``, past which Spark moves no filter, both dates are worked out once per record.
     days = F.inline(F.array(F.struct(first_midnight(F.col("time_stamp")).alias("opening"), F.date_sub(first_midnight(until), 1).alias("last"))))
-    held = holding_intervals(obs, end).select(*SERIES, "spot_price", days).where("opening <= last")
-    return held.select(*SERIES, F.explode(F.sequence("opening", "last")).alias("day"), "spot_price")
+    return holding_intervals(obs, end).select(*SERIES, "spot_price", days).where("opening <= last")
+
+
+def midnight_prices(obs: DataFrame, end: datetime = DEFAULT_END) -> DataFrame:
+    """The price in force at 00:00 UTC of every day before ``end``: the series columns, ``day``, ``spot_price``."""
+    return midnight_spans(obs, end).select(*SERIES, F.explode(F.sequence("opening", "last")).alias("day"), "spot_price")
 
 
 #: Machine needs as pairs of vCPUs and GiB of memory.
@@ -90,22 +97,38 @@ def cheapest_offer_for_need(obs: DataFrame, specs: DataFrame, needs: Sequence[tu
         "need_vcpu", "need_gib", "provider", "day", "az", "instance_type", "prod_desc", "vpc", "memory", "spot_price")
 
 
-def zone_price_correlation(obs: DataFrame, min_days: int = 30, end: datetime = DEFAULT_END) -> DataFrame:
+#: Zones whose series are compared in one go with those of as many others.
+ZONES_TOGETHER = 64
+
+
+def zone_price_correlation(obs: DataFrame, min_days: int = 30, end: datetime = DEFAULT_END, together: int = ZONES_TOGETHER) -> DataFrame:
     """How closely an AWS type's daily prices move together in each two zones with enough common days.
 
-    The correlation is NULL where a zone's price never changes. Zones meet per type, product and day, so a
-    type in heavy use is spread over as many keys as it has days.
+    The correlation is NULL where a zone's price never changes. Zones are dealt into blocks of about ``together``,
+    and each two blocks of a type and product meet as whole series, so no row is made per pair of zones and day.
     """
-    daily = midnight_prices(obs.where(F.col("provider") == "AWS"), end)
-    key = ["day", "instance_type", "prod_desc"]
-    a = daily.select(*key, F.col("az").alias("az_a"), F.col("spot_price").cast("double").alias("a"))
-    b = daily.select(*key, F.col("az").alias("az_b"), F.col("spot_price").cast("double").alias("b"))
-    pairs = (a.join(b, key).where(F.col("az_a") < F.col("az_b")).groupBy("instance_type", "prod_desc", "az_a", "az_b")
-             .agg(F.count(F.lit(1)).alias("days"), F.covar_pop("a", "b").alias("together"), (F.stddev_pop("a") * F.stddev_pop("b")).alias("apart"),
-                  ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("moves")))
-    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("together", "apart")))
-    return pairs.where(F.col("days") >= min_days).select(
-        "instance_type", "prod_desc", "az_a", "az_b", "days", F.when(F.col("moves"), within).alias("correlation"))
+    spans = midnight_spans(obs.where(F.col("provider") == "AWS"), end).dropna(subset=["az", "instance_type", "prod_desc"])
+    span = F.struct(F.unix_date("opening").alias("opening"), F.unix_date("last").alias("last"), F.col("spot_price").cast("double").alias("price"))
+    series = materialize(spans.groupBy("instance_type", "prod_desc", "az").agg(F.collect_list(span).alias("spans")), "daily_series")
+    blocks = -(-series.select("az").distinct().count() // together) or 1
+    own, other = F.pmod(F.hash("az"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = series.select("instance_type", "prod_desc", "az", "spans.opening", "spans.last", "spans.price", own.alias("own"), other.alias("other"))
+    key = ["instance_type", "prod_desc", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+
+    def compared(keys: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        *_, low, high = keys
+        first = min(days.min() for days in held["opening"])
+        table = daily_prices(held["opening"], held["last"], held["price"], first, max(days.max() for days in held["last"]) - first + 1)
+        zones, a, b = held["az"].to_numpy(), (held["own"] == low).to_numpy(), (held["own"] == high).to_numpy()
+        days, found = correlations(table[a], table[b])
+        # Within one block each pair of zones comes up twice.
+        x, y = np.nonzero((days >= min_days) & ((zones[a][:, None] < zones[b]) | (low != high)))
+        one, two = zones[a][x], zones[b][y]
+        return pd.DataFrame({"instance_type": keys[0], "prod_desc": keys[1], "az_a": np.minimum(one, two), "az_b": np.maximum(one, two),
+                             "days": days[x, y], "correlation": found[x, y]})
+
+    pairs = dealt.groupBy(*key).applyInPandas(compared, "instance_type string, prod_desc string, az_a string, az_b string, days bigint, correlation double")
+    return pairs.withColumn("correlation", F.when(~F.isnan("correlation"), F.col("correlation")))
 
 
 def provider_price_index(obs: DataFrame) -> DataFrame:

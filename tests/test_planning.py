@@ -1,6 +1,7 @@
 """Planning reports on small built rows, checked against plain Python that walks hour by hour."""
 
 import datetime as dt
+import itertools
 import math
 import random
 import statistics
@@ -96,6 +97,27 @@ def test_zone_correlation(obs, in_force):
         assert got[key][0] == days and (got[key][1] == r if r is None else math.isclose(got[key][1], r, abs_tol=1e-9))
 
 
+def test_zones_meet_as_whole_series_in_blocks(spark):
+    start, end = dt.datetime(2026, 1, 1), dt.datetime(2026, 5, 1)
+    # The zones' prices fall far after their first day and hardly move later; zone c never moves, d starts late.
+    moves = {"a": [1000, *[1 + n % 3 / 1e6 for n in range(119)]], "b": [*[1 + n % 3 / 1e6 for n in range(119)], 2], "c": [5], "d": [None] * 60 + [1, 2, 4]}
+    rows = [("AWS", zone, "t", "L", start + dt.timedelta(days=n), Decimal(f"{price:.6f}")) for zone, prices in moves.items() for n, price in enumerate(prices) if price]
+    obs = spark.createDataFrame(rows, "provider string, az string, instance_type string, prod_desc string, time_stamp timestamp_ntz, spot_price decimal(18,6)")
+    daily = {zone: prices + prices[-1:] * (120 - len(prices)) for zone, prices in moves.items()}
+    want = {}
+    for a, b in itertools.combinations(sorted(daily), 2):
+        both = [(float(f"{x:.6f}"), float(f"{y:.6f}")) for x, y in zip(daily[a], daily[b], strict=True) if x and y]
+        p, q = zip(*both, strict=True)
+        want[a, b] = len(both), statistics.correlation(p, q) if len(set(p)) > 1 < len(set(q)) else None
+    for together in (1, 2, 64):
+        found = planning.zone_price_correlation(obs, 30, end, together)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {(r.az_a, r.az_b): (r.days, r.correlation) for r in found.collect()}
+        assert got.keys() == want.keys()
+        for pair, (days, r) in want.items():
+            assert got[pair][0] == days and (got[pair][1] == r if r is None else math.isclose(got[pair][1], r, abs_tol=1e-7))
+
+
 def test_price_index_compares_like_with_like(spark):
     def row(kind, month, price):
         return "AWS", "z", kind, "Linux/UNIX", dt.datetime(2025, month, 5), Decimal(price)
