@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotcat.operators import audits, incremental, series, sketches, specs
-from spotcat.schemas import SPOT_TABLE
+from spotcat.schemas import FULL_KEY, SPOT_TABLE
 
 T0 = dt.datetime(2025, 1, 1)
 SERIES_KEY = ("provider", "az", "instance_type", "prod_desc")
@@ -225,3 +225,17 @@ def test_spec_history_versions(spark):
         ("t2", 4096, snaps[0], snaps[1], False), ("t2", 4096, snaps[2], snaps[3], False),
         ("t3", 1, snaps[3], None, True),
     ]
+
+
+def test_merged_price_range_is_that_of_the_merged_table(spark):
+    def table(seed):
+        rows = _obs(spark, _random_obs(seed, 2000)).select(*SPOT_TABLE.names)
+        # A time may be missing in older tables, and a price as well.
+        return rows.unionByName(rows.limit(3).withColumn("time_stamp", F.lit(None).cast("timestamp_ntz"))).withColumn(
+            "spot_price", F.when(F.col("spot_price") != 0, F.col("spot_price")))
+
+    stored, incoming = table(1).persist(), table(2).persist()
+    merged = incremental.merge_new_rows(stored, incoming).groupBy(*FULL_KEY).agg(F.min("spot_price").alias("lowest"), F.max("spot_price").alias("highest"))
+    got = incremental.merged_price_range(stored, incoming)
+    assert got.where("lowest < highest").count() > 0 and got.join(stored, FULL_KEY, "left_anti").count() > 0
+    assert Counter(got.collect()) == Counter(merged.collect())
