@@ -154,7 +154,7 @@ def check_not_null_query(spark: SparkSession, folder: str, column: str = "vpc")
 
 
 def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    return series.price_change_log(PricePipeline(spark, folder).observations)
+    return series.price_change_log(PricePipeline(spark, folder).records)
 
 
 def daily_spot_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,15 +162,15 @@ def daily_spot_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_weighted_spot_price(spark: SparkSession, folder: str, **parameters) -> DataFrame:
-    return series.time_weighted_spot_price(PricePipeline(spark, folder).observations, **parameters)
+    return series.time_weighted_spot_price(PricePipeline(spark, folder).records, **parameters)
 
 
 def hourly_spot_grid(spark: SparkSession, folder: str, **parameters) -> DataFrame:
-    return series.hourly_spot_grid(PricePipeline(spark, folder).observations, **parameters)
+    return series.hourly_spot_grid(PricePipeline(spark, folder).records, **parameters)
 
 
 def latest_spot_price(spark: SparkSession, folder: str, **parameters) -> DataFrame:
-    return series.latest_spot_price(PricePipeline(spark, folder).observations, **parameters)
+    return series.latest_spot_price(PricePipeline(spark, folder).records, **parameters)
 
 
 def stale_series(spark: SparkSession, folder: str, **parameters) -> DataFrame:
@@ -205,18 +205,18 @@ def spot_above_list_periods(spark: SparkSession, folder: str) -> DataFrame:
 # -- planning ------------------------------------------------------------------------------------
 def spot_price_seasonality(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Mean price in force per type by day of week and hour of day."""
-    return planning.spot_price_seasonality(PricePipeline(spark, folder).observations, **parameters)
+    return planning.spot_price_seasonality(PricePipeline(spark, folder).records, **parameters)
 
 
 def cheapest_offer_for_need(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """The cheapest Linux offers of each provider and day that meet each machine need."""
     p = PricePipeline(spark, folder)
-    return planning.cheapest_offer_for_need(p.observations, p.raw_specs, **parameters)
+    return planning.cheapest_offer_for_need(p.records, p.raw_specs, **parameters)
 
 
 def zone_price_correlation(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """How closely an AWS type's prices move together in two zones."""
-    return planning.zone_price_correlation(PricePipeline(spark, folder).observations, **parameters)
+    return planning.zone_price_correlation(PricePipeline(spark, folder).records, **parameters)
 
 
 def provider_price_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +227,7 @@ def provider_price_index(spark: SparkSession, folder: str) -> DataFrame:
 def max_price_backtest(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Running time and interruptions of AWS instances under maximum prices."""
     p = PricePipeline(spark, folder)
-    return planning.max_price_backtest(p.observations, p.raw_on_demand, **parameters)
+    return planning.max_price_backtest(p.records, p.raw_on_demand, **parameters)
 
 
 # -- sketches ------------------------------------------------------------------------------------
@@ -254,7 +254,7 @@ def spec_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_spot_price(spark: SparkSession, folder: str) -> DataFrame:
     """Daily prices of every AWS series for the month after the stored history."""
-    return price_forecast(PricePipeline(spark, folder).observations)
+    return price_forecast(PricePipeline(spark, folder).records)
 
 
 # -- audits --------------------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from spotcat.operators.incremental import mark_contradictions, merge_new_rows, m
 from spotcat.operators.normalize import normalize_aws_spot, valid_rows
 from spotcat.operators.planning import cheapest_offer_for_need
 from spotcat.operators.series import records, spot_above_list_periods
+from spotcat.plans.queries import latest_spot_price
 from spotcat.schemas import AWS_SPOT_HISTORY, FULL_KEY, OBSERVATION_COLUMNS, SPOT_TABLE
 
 
@@ -25,10 +26,11 @@ def test_each_text_is_parsed_once_where_only_valid_rows_are_kept(spark):
     assert _plan(valid_rows(normalize_aws_spot(history.repartition(2)))).count("RLIKE(SpotPrice") == 1
 
 
-def test_lowest_prices_are_merged_in_one_shuffle_without_sorting(spark):
+def test_lowest_prices_are_merged_in_one_shuffle_without_sorting(spark, small):
     table = spark.createDataFrame([], SPOT_TABLE)
     lowest = records(merged_price_range(table, table).withColumnRenamed("lowest", "spot_price"))
     assert len(_shuffles(lowest)) == 1 and "Sort" not in _plan(lowest)
+    assert "Window" not in _plan(latest_spot_price(spark, small))
 
 
 def test_a_merge_without_copies_is_one_shuffle(spark):
